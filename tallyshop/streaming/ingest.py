@@ -69,3 +69,11 @@ def ingest_raw(
         trigger,
     ).start()
     return [q_archive, q_rejects]
+
+
+def resume_ingest(records: DataFrame, archive_path: str, rejects_path: str, checkpoint_root: str, **kwargs) -> None:
+    """Restart archiving on its checkpoints, catch up on everything unread, then stop."""
+    for q in ingest_raw(records, archive_path, rejects_path, checkpoint_root, trigger={"availableNow": True}, **kwargs):
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
