@@ -194,7 +194,7 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def to_hourly_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic.hourly_facts(topic.distinct_records(_messages(spark, tables_dir)))
+    return topic.distinct_records(topic.hourly_facts(_messages(spark, tables_dir)))
 
 
 def tokenize_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,9 +202,8 @@ def tokenize_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts = topic.hourly_facts(
-        topic.distinct_records(_messages(spark, tables_dir)),
-        keep=("topic", "kafka_partition", "kafka_offset", "arrival_ts"),
+    facts = topic.distinct_records(
+        topic.hourly_facts(_messages(spark, tables_dir), keep=("topic", "kafka_partition", "kafka_offset", "arrival_ts"))
     )
     return topic.running_totals(facts).select(
         "topic", "kafka_partition", "kafka_offset", "year", "month", "day", "hour", "location", "count"

@@ -17,10 +17,13 @@ ARRIVAL_ORDER = ["arrival_ts", "kafka_partition", "kafka_offset"]
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, kafka_partition, kafka_offset).
 
-    Rows sharing that key are byte-for-byte copies, so any one stands for all.
+    Rows sharing that key are copies in every column, so a plain ``distinct``
+    over the (already narrowed) columns keeps one of each. Unlike a keyed
+    ``dropDuplicates``, which needs sort-based aggregation to carry the other
+    columns along, it plans as a hash aggregation with a map-side combine.
     The key is near-unique, so the shuffle spreads evenly.
     """
-    return records.dropDuplicates(RECORD_KEY)
+    return records.distinct()
 
 
 def hourly_facts(records: DataFrame, keep=tuple(RECORD_KEY), extra=()) -> DataFrame:
@@ -28,6 +31,8 @@ def hourly_facts(records: DataFrame, keep=tuple(RECORD_KEY), extra=()) -> DataFr
 
     Validity is the strict message schema with productId also within 32 bits,
     which is what the rollup streams accept. No aggregation happens here.
+    Repeated offsets are not removed; apply ``distinct_records`` to the facts
+    (keeping the record key) so that only the narrow fact rows are shuffled.
     """
     fields, valid = strict_columns(F.col("value"), product_id_32bit=True)
     ts = F.timestamp_millis(fields["timestamp"])
@@ -60,11 +65,18 @@ def split_rejects(records: DataFrame) -> DataFrame:
 
 
 def reject_summary(records: DataFrame) -> DataFrame:
-    """Rejected records per UTC arrival date and reason."""
+    """Rejected records per UTC arrival date and reason.
+
+    Records are labelled first and deduplicated after, so the deduplicating
+    shuffle carries the key, a date and a reason instead of whole payloads.
+    """
+    labelled = records.select(
+        *RECORD_KEY,
+        utc_date(F.col("arrival_ts")).alias("arrival_date"),
+        reject_reason().alias("reject_reason"),
+    ).filter(F.col("reject_reason").isNotNull())
     return (
-        distinct_records(records)
-        .select(utc_date(F.col("arrival_ts")).alias("arrival_date"), reject_reason().alias("reject_reason"))
-        .filter(F.col("reject_reason").isNotNull())
+        distinct_records(labelled)
         .groupBy("arrival_date", "reject_reason")
         .agg(F.count(F.lit(1)).alias("records"))
     )
@@ -72,7 +84,7 @@ def reject_summary(records: DataFrame) -> DataFrame:
 
 def late_arrival_per_hour(records: DataFrame) -> DataFrame:
     """Per event hour: valid records, those arriving after the hour ended, and their quantity."""
-    facts = hourly_facts(distinct_records(records), keep=("arrival_ts",))
+    facts = distinct_records(hourly_facts(records, keep=(*RECORD_KEY, "arrival_ts")))
     # Hour end as epoch micros, computed from the UTC parts without any time zone.
     hour_end_us = (
         F.unix_date(F.make_date("year", "month", "day")).cast("long") * 86_400_000_000

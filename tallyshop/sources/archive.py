@@ -55,15 +55,17 @@ def scan_hour_range(spark: SparkSession, path: str, start, end) -> DataFrame:
     return scan_raw_events(spark, path).filter(hour_range(tuple(start), tuple(end)))
 
 
-def write_raw_events(raw: DataFrame, path: str, mode: str = "append") -> None:
+def write_raw_events(raw: DataFrame, path: str, mode: str = "append", files_per_hour: int = 4) -> None:
     """Write archive rows into their hour partitions.
 
-    Rows are first hash-partitioned on the partition columns, so each task
-    writes whole hours and an hour gets one file per write, not one per task.
+    Rows are hash-partitioned on the hour plus a small salt, so an hour gets
+    at most ``files_per_hour`` files per write (not one per task), and a hot
+    hour is still written by several tasks.
     """
+    salt = F.pmod(F.xxhash64("event_id"), F.lit(files_per_hour))
     (
         raw.select(*RAW_COLUMNS)
-        .repartition(*ARCHIVE_PARTITION)
+        .repartition(*ARCHIVE_PARTITION, salt)
         .write.mode(mode)
         .partitionBy(*ARCHIVE_PARTITION)
         .parquet(path)

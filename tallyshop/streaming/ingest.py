@@ -43,6 +43,7 @@ def ingest_raw(
     checkpoint_root: str,
     trigger: dict | None = None,
     dedupe_delay: str = "1 hour",
+    files_per_hour: int = 4,
 ) -> list[StreamingQuery]:
     """Start the archive and reject sinks; returns both queries.
 
@@ -51,7 +52,12 @@ def ingest_raw(
     is written twice.
     """
     labelled = label_records(distinct_stream_records(records, dedupe_delay))
+    # Most records of a micro-batch share the current hour, so rows are spread
+    # over a few salts per hour: each hour gets at most files_per_hour files
+    # per batch and no single task writes the whole hot hour.
     archive = to_raw_events(labelled.filter(F.col("reject_reason").isNull()))
+    salt = F.pmod(F.xxhash64("event_id"), F.lit(files_per_hour))
+    archive = archive.repartition(*ARCHIVE_PARTITION, salt)
     rejects = labelled.filter(F.col("reject_reason").isNotNull()).select(
         "topic", "kafka_partition", "kafka_offset", "arrival_ts", "value", "reject_reason"
     )
