@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyshop.functions.rows import project_where
 from tallyshop.schema import INT32_MAX, INT32_MIN, MESSAGE_FIELDS
 
 _INT64_TEXT = r"^-?[0-9]{1,19}$"
@@ -55,7 +56,7 @@ def strict_columns(value: Column, product_id_32bit: bool = False) -> tuple[dict[
             if kind == "int" or (name == "productId" and product_id_32bit):
                 ok = ok & _in_int32(as_long)
             checks.append(ok)
-            fields[name] = as_long.cast("int") if kind == "int" else as_long
+            fields[name] = as_long.try_cast("int") if kind == "int" else as_long
     valid = checks[0]
     for c in checks[1:]:
         valid = valid & c
@@ -69,12 +70,7 @@ def decode_strict(messages: DataFrame, value_col: str = "value", keep=("topic",
     ``keep`` columns are carried through in front of the fields.
     """
     fields, valid = strict_columns(F.col(value_col), product_id_32bit)
-    return (
-        messages.withColumn("_decoded", F.struct(*[c.alias(n) for n, c in fields.items()]))
-        .withColumn("_valid", valid)
-        .filter(F.col("_valid"))
-        .select(*keep, *[F.col("_decoded")[n].alias(n) for n, _ in MESSAGE_FIELDS])
-    )
+    return project_where(messages, [*[F.col(k) for k in keep], *[c.alias(n) for n, c in fields.items()]], valid)
 
 
 # ---------------------------------------------------------------- lenient
@@ -116,7 +112,7 @@ def lenient_columns(value: Column) -> tuple[dict[str, Column], Column]:
             in_range = in_range & _in_int32(as_long)
         ok = ok & (text.isNull() | in_range)
         typed = F.coalesce(as_long, F.lit(0).cast("bigint"))
-        fields[name] = typed.cast("int") if kind == "int" else typed
+        fields[name] = typed.try_cast("int") if kind == "int" else typed
     return fields, F.coalesce(ok, F.lit(False))
 
 
@@ -124,9 +120,4 @@ def decode_lenient(messages: DataFrame, value_col: str = "value",
                    keep=("topic", "kafka_partition", "kafka_offset")) -> DataFrame:
     """Rows whose value the lenient decoder accepts, with the 13 typed fields."""
     fields, ok = lenient_columns(F.col(value_col))
-    return (
-        messages.withColumn("_decoded", F.struct(*[c.alias(n) for n, c in fields.items()]))
-        .withColumn("_ok", ok)
-        .filter(F.col("_ok"))
-        .select(*keep, *[F.col("_decoded")[n].alias(n) for n, _ in MESSAGE_FIELDS])
-    )
+    return project_where(messages, [*[F.col(k) for k in keep], *[c.alias(n) for n, c in fields.items()]], ok)

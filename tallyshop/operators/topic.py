@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshop.functions.decode import lenient_columns, strict_columns
+from tallyshop.functions.rows import project_where
 from tallyshop.functions.text import space_tokens
 from tallyshop.functions.time import MICROS_PER_HOUR, calendar_parts, utc_date
 from tallyshop.schema import INT32_MAX, INT32_MIN, RECORD_KEY
@@ -37,8 +38,8 @@ def hourly_facts(records: DataFrame, keep=tuple(RECORD_KEY), extra=()) -> DataFr
     fields, valid = strict_columns(F.col("value"), product_id_32bit=True)
     ts = F.timestamp_millis(fields["timestamp"])
     parts = calendar_parts(ts, "UTC")
-    return records.filter(valid).select(
-        *keep,
+    columns = [
+        *[F.col(k) for k in keep],
         *extra,
         parts["year"].alias("year"),
         parts["month"].alias("month"),
@@ -46,7 +47,8 @@ def hourly_facts(records: DataFrame, keep=tuple(RECORD_KEY), extra=()) -> DataFr
         parts["hour"].alias("hour"),
         fields["location"].alias("location"),
         fields["quantity"].cast("long").alias("count"),
-    )
+    ]
+    return project_where(records, columns, valid)
 
 
 def reject_reason(value_col: str = "value"):
@@ -70,11 +72,12 @@ def reject_summary(records: DataFrame) -> DataFrame:
     Records are labelled first and deduplicated after, so the deduplicating
     shuffle carries the key, a date and a reason instead of whole payloads.
     """
-    labelled = records.select(
-        *RECORD_KEY,
-        utc_date(F.col("arrival_ts")).alias("arrival_date"),
-        reject_reason().alias("reject_reason"),
-    ).filter(F.col("reject_reason").isNotNull())
+    reason = reject_reason()
+    labelled = project_where(
+        records,
+        [*[F.col(k) for k in RECORD_KEY], utc_date(F.col("arrival_ts")).alias("arrival_date"), reason.alias("reject_reason")],
+        reason.isNotNull(),
+    )
     return (
         distinct_records(labelled)
         .groupBy("arrival_date", "reject_reason")

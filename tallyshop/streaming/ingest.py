@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyshop.functions.decode import lenient_columns
 from tallyshop.functions.ids import uuid_from
+from tallyshop.functions.rows import project_where
 from tallyshop.functions.time import calendar_parts
 from tallyshop.operators.topic import reject_reason
 from tallyshop.schema import ARCHIVE_PARTITION, MESSAGE_FIELDS, RAW_COLUMNS, WIRE_TO_ARCHIVE
@@ -15,8 +16,8 @@ from tallyshop.sources.topic import distinct_stream_records
 from tallyshop.streaming.common import with_trigger
 
 
-def to_raw_events(accepted: DataFrame) -> DataFrame:
-    """Archive rows for accepted records: snake_case fields plus UTC calendar parts.
+def raw_event_columns() -> list:
+    """Archive columns of a topic record: snake_case fields plus UTC calendar parts.
 
     ``event_id`` is derived from (topic, partition, offset), so a record read
     again after a restart gets the id it had before.
@@ -26,14 +27,22 @@ def to_raw_events(accepted: DataFrame) -> DataFrame:
     parts = calendar_parts(ts, "UTC")
     cols = {WIRE_TO_ARCHIVE[n]: fields[n] for n, _ in MESSAGE_FIELDS}
     cols["timestamp"] = ts
-    cols["product_id"] = fields["productId"].cast("int")
+    cols["product_id"] = fields["productId"].try_cast("int")
     cols["event_id"] = uuid_from(F.col("topic"), F.col("kafka_partition"), F.col("kafka_offset"))
     cols.update(parts)
-    return accepted.select(*[cols[c].alias(c) for c in RAW_COLUMNS])
+    return [cols[c].alias(c) for c in RAW_COLUMNS]
 
 
-def label_records(records: DataFrame) -> DataFrame:
-    return records.withColumn("reject_reason", reject_reason())
+def to_raw_events(records: DataFrame) -> DataFrame:
+    """Archive rows for the records the archive accepts."""
+    return project_where(records, raw_event_columns(), reject_reason().isNull())
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """Records the archive refuses, with their payload and reason."""
+    reason = reject_reason()
+    cols = [F.col(c) for c in ("topic", "kafka_partition", "kafka_offset", "arrival_ts", "value")]
+    return project_where(records, [*cols, reason.alias("reject_reason")], reason.isNotNull())
 
 
 def ingest_raw(
@@ -43,7 +52,6 @@ def ingest_raw(
     checkpoint_root: str,
     trigger: dict | None = None,
     dedupe_delay: str = "1 hour",
-    files_per_hour: int = 4,
 ) -> list[StreamingQuery]:
     """Start the archive and reject sinks; returns both queries.
 
@@ -51,16 +59,13 @@ def ingest_raw(
     files and its offsets together: after a restart nothing is lost and nothing
     is written twice.
     """
-    labelled = label_records(distinct_stream_records(records, dedupe_delay))
-    # Most records of a micro-batch share the current hour, so rows are spread
-    # over a few salts per hour: each hour gets at most files_per_hour files
-    # per batch and no single task writes the whole hot hour.
-    archive = to_raw_events(labelled.filter(F.col("reject_reason").isNull()))
-    salt = F.pmod(F.xxhash64("event_id"), F.lit(files_per_hour))
-    archive = archive.repartition(*ARCHIVE_PARTITION, salt)
-    rejects = labelled.filter(F.col("reject_reason").isNotNull()).select(
-        "topic", "kafka_partition", "kafka_offset", "arrival_ts", "value", "reject_reason"
-    )
+    distinct = distinct_stream_records(records, dedupe_delay)
+    # Most records of a micro-batch share the current hour. Rows are written
+    # by the tasks that decoded them, with no extra shuffle, so every task
+    # shares that hot hour; the small files this leaves per hour are merged
+    # later by archive compaction.
+    archive = to_raw_events(distinct)
+    rejects = rejected_records(distinct)
     q_archive = with_trigger(
         archive.writeStream.format("parquet")
         .partitionBy(*ARCHIVE_PARTITION)
