@@ -97,7 +97,7 @@ VIEW_WRITES = T.StructType(
 )
 VIEW_WRITE_COLUMNS = [f.name for f in VIEW_WRITES.fields]
 VIEW_KEYS = ["year", "month", "day", "hour", "location"]
-VIEW_STORE_PARTITION = ["view", "run_id", "batch_id"]
+VIEW_STORE_PARTITION = ["view"]
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,18 @@
-"""A store of aggregate views kept as per-batch writes in Parquet.
+"""A store of aggregate views kept as an append-only log of batch writes, in Parquet.
 
-Layout: ``<root>/view=<name>/run_id=<run>/batch_id=<n>/part-*.parquet`` with
-columns ``year, month, day, hour, location, count, written_at``. The rows have
+Layout: ``<root>/view=<name>/part-*.parquet`` with columns ``run_id,
+batch_id, year, month, day, hour, location, count, written_at``. The rows have
 the same shape as any other log of view writes, so the read rules in
 ``tallyshop.operators.views`` serve both.
 
-Writing a batch overwrites exactly its own (view, run_id, batch_id) folders
-(dynamic partition overwrite), so replaying a batch after a failure replaces
-its earlier write instead of adding to it. One write covers all views of a
-batch in a single job.
+A batch is stored under its run and batch id (as columns) and stamped with
+the time of its write. Nothing is rewritten in place: a batch replayed after a
+failure is appended again with a later ``written_at``, and the read rules keep
+only the latest write of each batch (counter views) or of each key (speed
+views), so the replay replaces the earlier write for every reader. A write is
+one Spark job whose files appear together at commit; a write cut short leaves
+no files, or is superseded by its replay. Compaction
+(``tallyshop.plans.compaction``) later folds the log into one snapshot.
 """
 
 from __future__ import annotations
@@ -20,7 +24,10 @@ from tallyshop.schema import VIEW_KEYS, VIEW_STORE_PARTITION, VIEW_WRITE_COLUMNS
 
 
 def write_batch(rows: DataFrame, root: str, run_id: str, batch_id: int, written_at=None) -> None:
-    """Store one batch of view rows ``[view, keys..., count]`` under (run_id, batch_id)."""
+    """Append one batch of view rows ``[view, keys..., count]`` under (run_id, batch_id).
+
+    Each view's rows go to one task, so a batch adds one file per view.
+    """
     stamp = F.current_timestamp() if written_at is None else F.lit(written_at).cast("timestamp")
     out = rows.select(
         "view",
@@ -30,22 +37,12 @@ def write_batch(rows: DataFrame, root: str, run_id: str, batch_id: int, written_
         F.col("count").cast("long").alias("count"),
         stamp.alias("written_at"),
     )
-    write_log(out, root)
+    write_log(out.repartition(*VIEW_STORE_PARTITION), root)
 
 
 def write_log(writes: DataFrame, root: str) -> None:
-    """Store rows already shaped as view writes, replacing the batches they cover.
-
-    Rows are clustered by batch first so each batch folder gets one file.
-    """
-    (
-        writes.select(*VIEW_WRITE_COLUMNS)
-        .repartition(*VIEW_STORE_PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*VIEW_STORE_PARTITION)
-        .parquet(root)
-    )
+    """Append rows already shaped as view writes."""
+    writes.select(*VIEW_WRITE_COLUMNS).write.mode("append").partitionBy(*VIEW_STORE_PARTITION).parquet(root)
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:

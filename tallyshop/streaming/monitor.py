@@ -38,13 +38,8 @@ def windowed_log(counts: DataFrame, path: str, checkpoint: str, trigger: dict |
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        # Appended; a replayed batch writes the same values under the same id.
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
@@ -72,7 +67,7 @@ def preview_batches(records: DataFrame, path: str, checkpoint: str, n: int = 10,
         head = batch.orderBy("arrival_ts", "kafka_partition", "kafka_offset").limit(n)
         head = head.withColumn("batch_id", F.lit(batch_id).cast("long")).cache()
         head.show(n, truncate=False)
-        head.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+        head.write.mode("append").parquet(path)
         head.unpersist()
 
     writer = records.writeStream.foreachBatch(show).option("checkpointLocation", checkpoint)
