@@ -8,8 +8,6 @@ needs, and returns its result as a DataFrame. Jobs that store something
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from tallyshop.functions.decode import decode_strict as _decode_strict
 from tallyshop.functions.encode import encode_events
 from tallyshop.operators import archive_checks, reports, rollups, topic, views
 from tallyshop.plans import batch_views, compaction
-from tallyshop.schema import COUNTER_VIEWS, RAW_COLUMNS, SPEED_VIEWS, VIEW_KEYS
+from tallyshop.schema import VIEW_KEYS
 from tallyshop.session import fresh_dir
 from tallyshop.sources import archive, catalog, viewstore
 from tallyshop.sources.locations import parse_location_lines

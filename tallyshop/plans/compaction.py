@@ -10,7 +10,7 @@ from tallyshop.operators.views import counter_writes, read_counter_views, speed_
 from tallyshop.schema import ARCHIVE_PARTITION, RAW_COLUMNS, VIEW_KEYS, VIEW_WRITE_COLUMNS
 from tallyshop.sources.archive import scan_raw_events
 from tallyshop.sources.catalog import publish_table
-from tallyshop.sources.viewstore import write_log
+from tallyshop.sources.viewstore import read_log, write_log
 
 # Run id under which a compacted counter view stores its folded totals.
 SNAPSHOT_RUN = "compacted"
@@ -80,6 +80,4 @@ def compact_view_store(spark: SparkSession, writes: DataFrame, out_path: str, ta
     if table:
         publish_table(spark, table, out_path)
         return spark.table(table).select(*VIEW_WRITE_COLUMNS)
-    from tallyshop.sources.viewstore import read_log
-
     return read_log(spark, out_path)

@@ -1,0 +1,109 @@
+"""Seeded synthetic shop events, generated in parallel at any scale.
+
+Each event is a pure function of (seed, id): every random draw is
+``pmod(h, size)`` with ``h`` the first 8 hex digits of ``md5("seed:id:field")``,
+so any partition of the id range can be generated independently and the same
+seed always gives the same events. Department and location lists come from
+their tables and are joined in by index after their size is checked.
+
+Draws follow the shop's traffic simulator: device, origin, location,
+department and action uniform; tablets and phones use a mobile OS, other
+devices a desktop OS; ``productId`` is the department's base id plus 0-4997;
+``quantity`` is 1-49; ``transactionId`` is a time-based UUID clock reading.
+The simulator meant clicks and save-for-later actions to carry quantity 0
+and no payment or shipment, but compared against names that never occur, so
+by default every event gets a quantity and payment; ``intended=True`` applies
+the rule as meant.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyshop.operators.joins import join_small
+from tallyshop.schema import ACTIONS, DESKTOP_OS, DEVICES, MESSAGE_FIELDS, MOBILE_OS, ORIGINS, PAYMENTS, PRODUCT_ID_SPAN, SHIPMENTS
+
+# Offset between the UUID clock (100 ns ticks since 1582-10-15) and the Unix epoch.
+UUID_EPOCH_OFFSET = 122192928000000000
+
+
+def _draw(seed: int, field: str, size) -> Column:
+    h = F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string"), F.lit(field))), 1, 8), 16, 10)
+    return F.pmod(h.cast("long"), F.lit(size) if isinstance(size, int) else size)
+
+
+def _pick(values: list[str], seed: int, field: str) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (_draw(seed, field, len(values)) + 1).cast("int"))
+
+
+def generate_events(
+    ids: DataFrame,
+    departments: DataFrame,
+    locations: DataFrame,
+    seed: int = 0,
+    start_ms: int = 1514764800000,
+    interval_ms: int = 50,
+    intended: bool = False,
+) -> DataFrame:
+    """Events for the ``id`` column of ``ids`` (``spark.range(n)`` or a rate stream), typed as decoded messages.
+
+    ``departments`` has ``dept_index, department, base_product_id``; ``locations``
+    has a ``location`` column (for example ``load_locations``'s output).
+    """
+    n_depts = departments.count()
+    # The location list is a small fixed dimension (checked below before it is
+    # broadcast), so numbering it in one ordered window is cheap.
+    codes = locations.select("location").distinct()
+    codes = codes.withColumn("_loc_index", (F.row_number().over(Window.orderBy("location")) - 1).cast("long"))
+    n_locs = codes.count()
+    base = ids.select(F.col("id").cast("long").alias("id"))
+    timestamp = F.lit(start_ms) + F.col("id") * F.lit(interval_ms)
+    device = _pick(DEVICES, seed, "deviceType")
+    mobile = device.isin("tablet", "phone")
+    drawn = base.select(
+        "id",
+        (F.col("id") + 1).alias("messageId"),
+        timestamp.alias("timestamp"),
+        _pick(ORIGINS, seed, "visitOrigin").alias("visitOrigin"),
+        device.alias("deviceType"),
+        F.when(mobile, _pick(MOBILE_OS, seed, "mobileOs")).otherwise(_pick(DESKTOP_OS, seed, "desktopOs")).alias("os"),
+        _draw(seed, "location", n_locs).alias("_loc_index"),
+        _draw(seed, "department", n_depts).cast("int").alias("_dept_index"),
+        _draw(seed, "product", PRODUCT_ID_SPAN + 1).alias("_product_offset"),
+        _pick(ACTIONS, seed, "action").alias("action"),
+        (timestamp * F.lit(10000) + F.lit(UUID_EPOCH_OFFSET) + _draw(seed, "clock", 10000)).alias("transactionId"),
+        (_draw(seed, "quantity", 49) + 1).cast("int").alias("_quantity"),
+        _pick(PAYMENTS, seed, "paymentType").alias("_payment"),
+        _pick(SHIPMENTS, seed, "shipmentType").alias("_shipment"),
+    )
+    depts = departments.select(F.col("dept_index").alias("_dept_index"), "department", "base_product_id")
+    joined = join_small(drawn, depts, on="_dept_index", max_rows=10_000)
+    joined = join_small(joined, codes, on="_loc_index", max_rows=10_000)
+    no_quantity = F.col("action").isin("click_product", "save_for_later") if intended else F.lit(False)
+    return joined.select(
+        "id",
+        "messageId",
+        "timestamp",
+        "visitOrigin",
+        "deviceType",
+        "os",
+        "location",
+        "department",
+        (F.col("base_product_id") + F.col("_product_offset")).alias("productId"),
+        F.when(no_quantity, F.lit(0)).otherwise(F.col("_quantity")).alias("quantity"),
+        "action",
+        "transactionId",
+        F.when(no_quantity, F.lit("none")).otherwise(F.col("_payment")).alias("paymentType"),
+        F.when(no_quantity, F.lit("none")).otherwise(F.col("_shipment")).alias("shipmentType"),
+    )
+
+
+def encode_messages(events: DataFrame) -> DataFrame:
+    """Wire JSON ``value`` of generated events, fields in wire order."""
+    return events.select(F.to_json(F.struct(*[F.col(n) for n, _ in MESSAGE_FIELDS])).alias("value"))
+
+
+def generate_messages(spark: SparkSession, n: int, departments: DataFrame, locations: DataFrame, **kwargs) -> DataFrame:
+    """``n`` wire messages, spread over the session's default parallelism."""
+    return encode_messages(generate_events(spark.range(n), departments, locations, **kwargs))

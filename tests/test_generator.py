@@ -1,0 +1,49 @@
+"""The seeded event generator: valid messages, value domains, determinism."""
+
+from pyspark.sql import functions as F
+
+from tallyshop import jobs
+from tallyshop.functions.decode import decode_strict
+from tallyshop.schema import ACTIONS, DESKTOP_OS, DEVICES, MOBILE_OS
+from tallyshop.sources.generator import generate_events, generate_messages
+
+
+def test_generated_messages_are_strictly_valid_and_in_domain(spark, sf001):
+    departments = spark.read.parquet(f"{sf001}/departments.parquet")
+    locations = jobs.load_locations(spark, sf001)
+    n = 5000
+    msgs = generate_messages(spark, n, departments, locations, seed=7)
+    decoded = decode_strict(msgs.select(F.lit("t").alias("topic"), F.lit(0).alias("kafka_partition"),
+                                        F.monotonically_increasing_id().alias("kafka_offset"), "value"))
+    rows = decoded.collect()
+    assert len(rows) == n
+    assert sorted(r.messageId for r in rows) == list(range(1, n + 1))
+    bases = {r.department: r.base_product_id for r in departments.collect()}
+    codes = {r.location for r in locations.collect()}
+    for r in rows:
+        assert r.deviceType in DEVICES and r.action in ACTIONS
+        assert r.os in (MOBILE_OS if r.deviceType in ("tablet", "phone") else DESKTOP_OS)
+        assert bases[r.department] <= r.productId <= bases[r.department] + 4997
+        assert 1 <= r.quantity <= 49 and r.location in codes
+        assert 0 <= r.transactionId - (r.timestamp * 10000 + 122192928000000000) < 10000
+    assert len({r.location for r in rows}) == len(codes)
+
+
+def test_same_seed_same_events_other_seed_other_events(spark, sf001):
+    departments = spark.read.parquet(f"{sf001}/departments.parquet")
+    locations = jobs.load_locations(spark, sf001)
+    a = generate_events(spark.range(200), departments, locations, seed=1).orderBy("id").collect()
+    b = generate_events(spark.range(200).repartition(7), departments, locations, seed=1).orderBy("id").collect()
+    c = generate_events(spark.range(200), departments, locations, seed=2).orderBy("id").collect()
+    assert a == b and a != c
+
+
+def test_intended_rule_zeroes_clicks(spark, sf001):
+    departments = spark.read.parquet(f"{sf001}/departments.parquet")
+    locations = jobs.load_locations(spark, sf001)
+    rows = generate_events(spark.range(500), departments, locations, seed=3, intended=True).collect()
+    for r in rows:
+        if r.action in ("click_product", "save_for_later"):
+            assert r.quantity == 0 and r.paymentType == "none" and r.shipmentType == "none"
+        else:
+            assert r.quantity >= 1
