@@ -1,8 +1,9 @@
 """Batch recomputes of the quantity views from the raw archive.
 
-Stored views are Parquet. The hourly view is partitioned by day, so a refresh
-of a few hours rewrites a few small folders and a full rebuild writes one file
-per day rather than one per hour.
+Stored views are Parquet. The hourly view holds one row per hour and
+location, which stays small at any event volume (about 440,000 rows a year
+for 50 locations), so it is partitioned by month: a refresh of a few hours
+rewrites one or two small folders and a full rebuild writes one file a month.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from tallyshop.session import fresh_dir
 from tallyshop.sources.archive import hour_range, scan_hour_range, scan_raw_events, tuple_at_least, tuple_below
 
 HOURLY = ["year", "month", "day", "hour", "location", "count"]
-DAY_PARTITION = ["year", "month", "day"]
+MONTH_PARTITION = ["year", "month"]
 HOURLY_VIEW_SCHEMA = "year INT, month INT, day INT, hour INT, location STRING, count BIGINT"
 
 
@@ -27,10 +28,10 @@ def read_hourly_view(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_hourly(hourly: DataFrame, path: str, dynamic: bool) -> None:
-    writer = hourly.select(*HOURLY).repartition(*DAY_PARTITION).write.mode("overwrite")
+    writer = hourly.select(*HOURLY).repartition(*MONTH_PARTITION).write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*DAY_PARTITION).parquet(path)
+    writer.partitionBy(*MONTH_PARTITION).parquet(path)
 
 
 def rebuild_hourly_batch_view(spark: SparkSession, archive_path: str, view_path: str) -> DataFrame:
@@ -83,11 +84,11 @@ def rebuild_all_grain_views(spark: SparkSession, archive_path: str, path: str) -
     return stored.select("view", *VIEW_KEYS, "count")
 
 
-def _day_bounds(start, end):
-    # Days holding any hour of [start, end), as [first day, day after the last).
-    s = dt.datetime(*start)
-    e = (dt.datetime(*end) - dt.timedelta(hours=1)).date() + dt.timedelta(days=1)
-    return (s.year, s.month, s.day), (e.year, e.month, e.day)
+def _month_bounds(start, end):
+    # Months holding any hour of [start, end), as [first month, month after the last).
+    last = dt.datetime(*end) - dt.timedelta(hours=1)
+    after = (last.year + 1, 1) if last.month == 12 else (last.year, last.month + 1)
+    return (start[0], start[1]), after
 
 
 def refresh_hourly_view_range(
@@ -95,17 +96,17 @@ def refresh_hourly_view_range(
 ) -> DataFrame:
     """Recompute the hourly view for stored hours in ``[start, end)`` and replace only those hours.
 
-    Only archive partitions in the range are read. The days that hold range
+    Only archive partitions in the range are read. The months that hold range
     hours are rebuilt from the fresh rows plus the stored rows of their other
     hours, staged, and then swapped in by dynamic partition overwrite, so no
-    other day is touched. Returns the refreshed rows.
+    other month is touched. Returns the refreshed rows.
     """
     start, end = tuple(start), tuple(end)
     fresh = rollup(scan_hour_range(spark, archive_path, start, end), "events_per_location_per_hour").select(*HOURLY)
-    first_day, after_last_day = _day_bounds(start, end)
+    first_month, after_last_month = _month_bounds(start, end)
     stored = read_hourly_view(spark, view_path)
-    in_days = tuple_at_least(DAY_PARTITION, first_day) & tuple_below(DAY_PARTITION, after_last_day)
-    kept = stored.filter(in_days & ~hour_range(start, end))
+    in_months = tuple_at_least(MONTH_PARTITION, first_month) & tuple_below(MONTH_PARTITION, after_last_month)
+    kept = stored.filter(in_months & ~hour_range(start, end))
     staging = staging_path or fresh_dir(spark, "hourly-refresh")
     _write_hourly(fresh.unionByName(kept), staging, dynamic=False)
     _write_hourly(read_hourly_view(spark, staging), view_path, dynamic=True)

@@ -51,7 +51,7 @@ def ingest_raw(
     rejects_path: str,
     checkpoint_root: str,
     trigger: dict | None = None,
-    dedupe_delay: str = "1 hour",
+    dedupe_delay: str | None = "1 hour",
 ) -> list[StreamingQuery]:
     """Start the archive and reject sinks; returns both queries.
 

@@ -11,17 +11,25 @@ from tallyshop.sources.topic import distinct_stream_records
 from tallyshop.streaming.common import upsert_log_reader, with_trigger
 
 
-def batch_counts(records: DataFrame, seconds: int = 10, dedupe_delay: str = "1 hour") -> DataFrame:
+def _arrivals(records: DataFrame, dedupe_delay: str | None) -> DataFrame:
+    # Window state expires with a watermark on arrival time, whether or not
+    # repeated offsets need removing.
+    if dedupe_delay is None:
+        return records.withWatermark("arrival_ts", "1 hour")
+    return distinct_stream_records(records, dedupe_delay)
+
+
+def batch_counts(records: DataFrame, seconds: int = 10, dedupe_delay: str | None = "1 hour") -> DataFrame:
     """Distinct records per arrival window ``[window_start, +seconds)``, aligned to the epoch."""
-    distinct = distinct_stream_records(records, dedupe_delay)
+    distinct = _arrivals(records, dedupe_delay)
     return distinct.groupBy(F.window("arrival_ts", f"{seconds} seconds")).agg(
         F.count(F.lit(1)).alias("records")
     ).select(F.col("window.start").alias("window_start"), "records")
 
 
-def word_counts(records: DataFrame, seconds: int = 5, dedupe_delay: str = "1 hour") -> DataFrame:
+def word_counts(records: DataFrame, seconds: int = 5, dedupe_delay: str | None = "1 hour") -> DataFrame:
     """Occurrences of each space-separated token per arrival window; nothing carries over."""
-    distinct = distinct_stream_records(records, dedupe_delay)
+    distinct = _arrivals(records, dedupe_delay)
     words = distinct.select("arrival_ts", F.explode(space_tokens(F.col("value"))).alias("word"))
     return words.groupBy(F.window("arrival_ts", f"{seconds} seconds"), "word").agg(
         F.count(F.lit(1)).alias("count")

@@ -46,7 +46,7 @@ def test_refresh_replaces_only_the_range(spark, sf001):
                                                                F.struct(F.lit(2018), F.lit(1), F.lit(1), F.lit(23)))
     stale = before.withColumn("count", F.when(in_range, F.lit(-1)).otherwise(F.col("count")))
     stale_path = f"{root}/stale"
-    stale.write.mode("overwrite").partitionBy("year", "month", "day").parquet(stale_path)
+    stale.write.mode("overwrite").partitionBy("year", "month").parquet(stale_path)
     refreshed = batch_views.refresh_hourly_view_range(spark, archive_path, stale_path, (2017, 12, 31, 0), (2018, 1, 2, 0),
                                                       f"{root}/staging")
     after = batch_views.read_hourly_view(spark, stale_path)
