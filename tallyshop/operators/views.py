@@ -122,13 +122,28 @@ def replayed_batch_audit(writes: DataFrame) -> DataFrame:
 def speed_total_regressions(writes: DataFrame) -> DataFrame:
     """Speed-view rows whose count fell below that of the key's previous row.
 
-    Rows of a key are ordered by written_at, then batch_id, then count. One
-    window per (view, key) holds one row per batch that touched the key.
+    Rows of a key are ordered by written_at, then batch_id, then count. A key
+    written by every batch (a yearly total, say) has one row per batch, so its
+    history is cut into days of ``written_at``: a window inside each (key, day)
+    finds the previous row there, and the first row of a day compares with the
+    last row of the key's latest earlier day, taken from a small table of
+    one row per key and day.
     """
-    rows = speed_writes(writes).distinct()
-    w = Window.partitionBy("view", *VIEW_KEYS).orderBy("written_at", "batch_id", "count")
+    order = ["written_at", "batch_id", "count"]
+    key = ["view", *VIEW_KEYS]
+    rows = speed_writes(writes).distinct().withColumn("_day", F.unix_date(F.to_date(F.col("written_at"))))
+    last_of_day = rows.groupBy(*key, "_day").agg(F.max_by("count", F.struct(*order)).alias("_last"))
+    carried = last_of_day.withColumn(
+        "_carried", F.lag("_last").over(Window.partitionBy(*key).orderBy("_day"))
+    ).drop("_last")
+    in_day = rows.withColumn("_previous", F.lag("count").over(Window.partitionBy(*key, "_day").orderBy(*order)))
+    joined = in_day.join(
+        carried,
+        on=[in_day[k].eqNullSafe(carried[k]) for k in key] + [in_day["_day"] == carried["_day"]],
+        how="left",
+    ).select(in_day["*"], carried["_carried"])
     return (
-        rows.withColumn("previous_count", F.lag("count").over(w))
+        joined.withColumn("previous_count", F.coalesce(F.col("_previous"), F.col("_carried")))
         .filter(F.col("count") < F.col("previous_count"))
         .select("view", *VIEW_KEYS, "written_at", "run_id", "batch_id", "previous_count", "count")
     )

@@ -108,3 +108,17 @@ def test_view_store_replay_supersedes_first_write(spark):
     assert got == 13
     assert viewstore.read_log(spark, root).schema == VIEW_WRITES
     assert VIEW_KEYS == ["year", "month", "day", "hour", "location"]
+
+
+def test_regression_across_midnight_is_found(spark):
+    from tallyshop.operators.views import speed_total_regressions
+
+    # Made-up writes of one key: the total falls right after midnight, and on a later day.
+    rows = [
+        ("events_per_year_speed", "r", 0, 2017, None, None, None, None, 10, dt.datetime(2018, 1, 1, 23, 59)),
+        ("events_per_year_speed", "r", 1, 2017, None, None, None, None, 5, dt.datetime(2018, 1, 2, 0, 1)),
+        ("events_per_year_speed", "r", 2, 2017, None, None, None, None, 8, dt.datetime(2018, 1, 2, 0, 2)),
+        ("events_per_year_speed", "r2", 0, 2017, None, None, None, None, 3, dt.datetime(2018, 1, 5, 0, 0)),
+    ]
+    got = speed_total_regressions(spark.createDataFrame(rows, VIEW_WRITES)).collect()
+    assert sorted((r.batch_id, r.previous_count, r["count"]) for r in got) == [(0, 8, 3), (1, 10, 5)]
