@@ -168,6 +168,12 @@ def product_range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_checks.product_range_violations(_raw(spark, tables_dir), read_table(spark, tables_dir, "departments"))
 
 
+def unknown_locations_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive location values outside the known state codes, and what they would map to."""
+    codes = parse_location_lines(read_table(spark, tables_dir, "location_lines"))
+    return archive_checks.unknown_locations_report(_raw(spark, tables_dir), codes)
+
+
 def archive_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_checks.archive_partition_counts(_raw(spark, tables_dir))
 

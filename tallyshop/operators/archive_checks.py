@@ -111,3 +111,22 @@ def archive_partition_counts(raw: DataFrame) -> DataFrame:
         F.sum(F.col("quantity").cast("long")).alias("quantity"),
         F.count_distinct("location").alias("locations"),
     )
+
+
+def unknown_locations_report(raw: DataFrame, locations: DataFrame) -> DataFrame:
+    """Stored location values that are not a known state code, with rows and quantity.
+
+    ``maps_to`` is the known code the value becomes once trimmed and upper-cased
+    (null when even that is unknown), which tells a cleanup job what it could
+    repair. The archive is first reduced to one row per distinct location
+    value, so the join only sees that small table and the fixed code list.
+    """
+    per_value = raw.groupBy("location").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("quantity").cast("long")).alias("quantity")
+    )
+    codes = locations.select(F.col("location").alias("_code")).distinct()
+    exact = join_small(per_value, codes, F.col("location") == F.col("_code"), how="left_anti", max_rows=100_000)
+    cleaned = F.upper(F.btrim(F.col("location")))
+    mapped = join_small(exact.withColumn("_cleaned", cleaned), codes, F.col("_cleaned") == F.col("_code"), how="left",
+                        max_rows=100_000)
+    return mapped.select("location", "rows", "quantity", F.col("_code").alias("maps_to"))
