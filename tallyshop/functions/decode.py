@@ -23,6 +23,23 @@ from tallyshop.functions.rows import project_where
 from tallyshop.schema import INT32_MAX, INT32_MIN, MESSAGE_FIELDS
 
 _INT64_TEXT = r"^-?[0-9]{1,19}$"
+# A value holding one JSON object: it starts with "{" and ends with "}", give or take white space.
+_ONE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
+# In one JSON object a "}" is only ever followed by ",", "}", "]" or white space.
+_AFTER_CLOSE = r"\}\s*[^\s,\}\]]"
+
+
+def single_object(value: Column) -> Column:
+    """Whether ``value`` is one JSON object and nothing else.
+
+    Spark's JSON readers stop after the first complete value, so text after it
+    (a second object, stray characters) must be refused separately. Values
+    where a closing brace is followed by something unusual are re-read as the
+    only element of an array, which fails unless exactly one value is there;
+    other values skip that second read.
+    """
+    wrapped = F.json_array_length(F.concat(F.lit("["), value, F.lit("]")))
+    return value.rlike(_ONE_OBJECT) & F.when(value.rlike(_AFTER_CLOSE), wrapped == F.lit(1)).otherwise(F.lit(True))
 
 
 def _in_int32(col: Column) -> Column:
@@ -43,7 +60,7 @@ def strict_columns(value: Column, product_id_32bit: bool = False) -> tuple[dict[
     """
     v = F.try_parse_json(value)
     fields: dict[str, Column] = {}
-    checks: list[Column] = []
+    checks: list[Column] = [single_object(value)]
     for name, kind in MESSAGE_FIELDS:
         path = f"$.{name}"
         json_kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
@@ -96,7 +113,7 @@ def lenient_columns(value: Column) -> tuple[dict[str, Column], Column]:
     )
     ok = (
         value.isNotNull()
-        & ~value.rlike(r"^\s*$")
+        & single_object(value)
         & parsed.isNotNull()
         & parsed["_corrupt_record"].isNull()
     )

@@ -55,6 +55,9 @@ CASES = [
     ("blank", "   ", False, False),
     ("null", "null", False, False),
     ("array", "[" + _with() + "]", False, False),
+    ("text after the object", _with() + " x", False, False),
+    ("two objects", _with() + _with(), False, False),
+    ("surrounding white space", "  " + _with() + "\n", True, True),
 ]
 
 
