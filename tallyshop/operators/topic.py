@@ -12,7 +12,8 @@ from tallyshop.functions.time import MICROS_PER_HOUR, calendar_parts, utc_date
 from tallyshop.schema import INT32_MAX, INT32_MIN, RECORD_KEY
 
 HOURLY_KEYS = ["year", "month", "day", "hour", "location"]
-ARRIVAL_ORDER = ["arrival_ts", "kafka_partition", "kafka_offset"]
+# Arrival order of records; the topic only breaks ties between topics.
+ARRIVAL_ORDER = ["arrival_ts", "kafka_partition", "kafka_offset", "topic"]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
