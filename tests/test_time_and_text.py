@@ -85,3 +85,13 @@ def test_load_locations(spark, sf001):
     assert all(r.location == r.location.strip() and len(r.location) == 2 for r in rows)
     assert any(r.name == "New York" for r in rows)
     assert all("\r" not in r.name and "\r" not in r.location for r in rows)
+
+
+def test_locations_file_with_bare_carriage_returns(spark, tmp_path):
+    from tallyshop.sources.locations import load_locations
+
+    # A made-up three-line file: bare CR line ends, padded fields.
+    path = tmp_path / "states.csv"
+    path.write_bytes(b"ALABAMA,Alabama,AL\rNEW YORK , New York, NY\r\tTEXAS,Texas,TX \r")
+    rows = sorted(tuple(r) for r in load_locations(spark, str(path)).collect())
+    assert rows == [("ALABAMA", "Alabama", "AL"), ("NEW YORK", "New York", "NY"), ("TEXAS", "Texas", "TX")]
