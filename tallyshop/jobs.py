@@ -54,34 +54,42 @@ def events_per_location_per_hour(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def events_per_location_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity per stored day and location over the whole archive."""
     return rollups.events_per_location_per_day(_raw(spark, tables_dir))
 
 
 def events_per_location_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity per stored month and location over the whole archive."""
     return rollups.events_per_location_per_month(_raw(spark, tables_dir))
 
 
 def events_per_location_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity per stored year and location over the whole archive."""
     return rollups.events_per_location_per_year(_raw(spark, tables_dir))
 
 
 def events_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time quantity per location over the whole archive."""
     return rollups.events_per_location(_raw(spark, tables_dir))
 
 
 def events_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity per stored year over the whole archive."""
     return rollups.events_per_year(_raw(spark, tables_dir))
 
 
 def events_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity per stored month over the whole archive."""
     return rollups.events_per_month(_raw(spark, tables_dir))
 
 
 def events_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity per stored day over the whole archive."""
     return rollups.events_per_day(_raw(spark, tables_dir))
 
 
 def events_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity per stored hour over all locations."""
     return rollups.events_per_hour(_raw(spark, tables_dir))
 
 
@@ -91,14 +99,17 @@ def all_grains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_quantity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total quantity per stored archive year."""
     return rollups.quantity_per_year(_raw(spark, tables_dir))
 
 
 def hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly quantity per location, ordered by location then time; first 1,000 rows."""
     return reports.hourly_report(_raw(spark, tables_dir), n=1000)
 
 
 def events_per_location_per_hour_local(spark: SparkSession, tables_dir: str, tz: str = "America/Los_Angeles") -> DataFrame:
+    """Quantity per wall-clock hour in a time zone (default US Pacific) and location."""
     return archive_checks.events_per_location_per_hour_local(_raw(spark, tables_dir), tz)
 
 
@@ -106,17 +117,20 @@ def events_per_location_per_hour_local(spark: SparkSession, tables_dir: str, tz:
 
 
 def rebuild_hourly_batch_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute the hourly batch view from the whole archive, overwrite it, read it back."""
     out = fresh_dir(spark, "hourly-batch-view")
     return batch_views.rebuild_hourly_batch_view(spark, table_path(tables_dir, "raw_events"), out)
 
 
 def rebuild_batch_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the hourly view, derive the day, month and year per-location views, read them back."""
     root = fresh_dir(spark, "batch-views")
     batch_views.rebuild_hourly_batch_view(spark, table_path(tables_dir, "raw_events"), f"{root}/events_per_location_per_hour")
     return batch_views.rebuild_batch_views(spark, f"{root}/events_per_location_per_hour", root)
 
 
 def rebuild_all_grain_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All nine views from one archive scan, written as one table partitioned by view."""
     out = fresh_dir(spark, "all-grain-views")
     return batch_views.rebuild_all_grain_views(spark, table_path(tables_dir, "raw_events"), out)
 
@@ -133,10 +147,12 @@ def refresh_hourly_view_range(spark: SparkSession, tables_dir: str, start=(2017,
 
 
 def scan_raw_archive(spark: SparkSession, tables_dir: str, start=(2017, 12, 31, 20), end=(2018, 1, 1, 4)) -> DataFrame:
+    """Archive rows of a range of stored hour partitions (default 2017-12-31 20h to 2018-01-01 04h)."""
     return archive.scan_hour_range(spark, table_path(tables_dir, "raw_events"), start, end)
 
 
 def compact_archive_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the archive into few large files per hour partition and read it back."""
     out = fresh_dir(spark, "archive-compacted")
     return compaction.compact_archive(spark, table_path(tables_dir, "raw_events"), out)
 
@@ -149,22 +165,27 @@ def republish_archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the locations file lines into upper-case name, name and two-letter code."""
     return parse_location_lines(read_table(spark, tables_dir, "location_lines"))
 
 
 def event_time_parts(spark: SparkSession, tables_dir: str, tz: str = "America/Los_Angeles") -> DataFrame:
+    """Wall-clock calendar parts of each event's timestamp in a time zone (default US Pacific)."""
     return archive_checks.event_time_parts(_raw(spark, tables_dir), tz)
 
 
 def calendar_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive rows whose stored calendar parts differ from their UTC timestamp, with the offset."""
     return archive_checks.calendar_mismatch_report(_raw(spark, tables_dir))
 
 
 def redelivered_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of archive rows equal in everything but event_id: redelivered messages."""
     return archive_checks.redelivered_events_report(_raw(spark, tables_dir))
 
 
 def product_range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive rows whose product id lies outside its department's range, or whose department is unknown."""
     return archive_checks.product_range_violations(_raw(spark, tables_dir), read_table(spark, tables_dir, "departments"))
 
 
@@ -175,6 +196,7 @@ def unknown_locations_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, quantity and distinct locations per stored hour partition."""
     return archive_checks.archive_partition_counts(_raw(spark, tables_dir))
 
 
@@ -182,30 +204,37 @@ def archive_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records whose value satisfies the strict message schema, with the 13 typed fields."""
     return _decode_strict(_messages(spark, tables_dir))
 
 
 def decode_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records the archive's lenient decoder accepts, with the 13 typed fields."""
     return _decode_lenient(_messages(spark, tables_dir))
 
 
 def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic record with its payload and the archive's reject reason (null when accepted)."""
     return topic.split_rejects(_messages(spark, tables_dir))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected topic records per UTC arrival date and reason."""
     return topic.reject_summary(_messages(spark, tables_dir))
 
 
 def to_hourly_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One hourly fact (UTC hour, location, quantity) per distinct strictly valid topic record."""
     return topic.distinct_records(topic.hourly_facts(_messages(spark, tables_dir)))
 
 
 def tokenize_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Space-separated tokens of each distinct topic record, with positions."""
     return topic.tokens(_messages(spark, tables_dir))
 
 
 def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid topic record, its hour and location's quantity total so far in arrival order."""
     facts = topic.distinct_records(
         topic.hourly_facts(_messages(spark, tables_dir), keep=("topic", "kafka_partition", "kafka_offset", "arrival_ts"))
     )
@@ -215,6 +244,7 @@ def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrival_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event hour: valid records, and the records and quantity that arrived after the hour."""
     return topic.late_arrival_per_hour(_messages(spark, tables_dir))
 
 
@@ -284,6 +314,7 @@ def stream_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monitor_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct topic records per 10-second arrival window, from a stream."""
     root = fresh_dir(spark, "batch-counts")
     q = monitor.windowed_log(monitor.batch_counts(_topic_stream(spark, tables_dir), seconds=10),
                              f"{root}/log", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
@@ -293,6 +324,7 @@ def monitor_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts per 5-second arrival window, from a stream."""
     root = fresh_dir(spark, "word-count")
     q = monitor.windowed_log(monitor.word_counts(_topic_stream(spark, tables_dir), seconds=5),
                              f"{root}/log", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
@@ -314,10 +346,12 @@ def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_counter_view(spark: SparkSession, tables_dir: str, view: str = "events_per_location_per_hour") -> DataFrame:
+    """One stored counter view (default hourly), per-batch increments folded per key."""
     return views.read_view(_writes(spark, tables_dir), view)
 
 
 def read_speed_view(spark: SparkSession, tables_dir: str, view: str = "events_per_location_per_hour_speed") -> DataFrame:
+    """One stored speed view (default hourly), latest write per key."""
     return views.read_view(_writes(spark, tables_dir), view)
 
 
@@ -336,15 +370,18 @@ def upsert_speed_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_view(spark: SparkSession, tables_dir: str, view: str = "events_per_location_per_hour_speed", n: int = 100) -> DataFrame:
+    """First 100 keys of a stored view (default hourly speed view) in key order."""
     return reports.preview_view(views.read_view(_writes(spark, tables_dir), view), VIEW_KEYS, n)
 
 
 def counter_views_as_of(spark: SparkSession, tables_dir: str, moment: str = "2018-01-01 00:00:00+00:00") -> DataFrame:
+    """The nine counter views as they stood at a past moment (default 2018-01-01 00:00 UTC)."""
     writes = views.as_of(views.counter_writes(_writes(spark, tables_dir)), moment)
     return views.read_counter_views(writes).select(*VIEW_COLUMNS)
 
 
 def speed_views_as_of(spark: SparkSession, tables_dir: str, moment: str = "2018-01-01 00:00:00+00:00") -> DataFrame:
+    """The nine speed views as they stood at a past moment (default 2018-01-01 00:00 UTC)."""
     writes = views.as_of(views.speed_writes(_writes(spark, tables_dir)), moment)
     return views.read_speed_views(writes).select(*VIEW_COLUMNS)
 
@@ -372,22 +409,27 @@ def register_view_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def view_grain_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and total per stored view, to check that the grains add up."""
     return views.view_grain_totals(_writes(spark, tables_dir))
 
 
 def view_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last batch and write time per stored view and stream run."""
     return views.view_freshness(_writes(spark, tables_dir))
 
 
 def replayed_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored batches written more than once, and whether a rewrite changed them."""
     return views.replayed_batch_audit(_writes(spark, tables_dir))
 
 
 def speed_total_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speed-view totals that fell between successive writes of a key."""
     return views.speed_total_regressions(_writes(spark, tables_dir))
 
 
 def reconcile_hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly keys where the batch recompute, counter view and speed view disagree."""
     writes = _writes(spark, tables_dir)
     batch = rollups.events_per_location_per_hour(_raw(spark, tables_dir))
     counter = views.read_view(writes, "events_per_location_per_hour")
