@@ -298,6 +298,7 @@ def speed_view_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid topic record, its hour and location's running total, from a stream with keyed state."""
     root = fresh_dir(spark, "running-totals")
     facts = stream_rollups.fact_stream(_topic_stream(spark, tables_dir),
                                        keep=("topic", "kafka_partition", "kafka_offset", "arrival_ts"))
