@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyshop.operators.views import read_view
 from tallyshop.schema import VIEW_KEYS, VIEW_STORE_PARTITION, VIEW_WRITE_COLUMNS, VIEW_WRITES
 
 
@@ -48,3 +49,12 @@ def write_log(writes: DataFrame, root: str) -> None:
 def read_log(spark: SparkSession, root: str) -> DataFrame:
     """All stored writes, in the usual view-write column order."""
     return spark.read.schema(VIEW_WRITES).parquet(root).select(*VIEW_WRITE_COLUMNS)
+
+
+def scan_view(spark: SparkSession, root: str, view: str) -> DataFrame:
+    """One stored view's current rows ``[year, month, day, hour, location, count]``.
+
+    Only that view's folder is read; the counter or speed rule is chosen by
+    the view's name.
+    """
+    return read_view(read_log(spark, root).filter(F.col("view") == F.lit(view)), view)

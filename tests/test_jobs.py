@@ -122,3 +122,12 @@ def test_regression_across_midnight_is_found(spark):
     ]
     got = speed_total_regressions(spark.createDataFrame(rows, VIEW_WRITES)).collect()
     assert sorted((r.batch_id, r.previous_count, r["count"]) for r in got) == [(0, 8, 3), (1, 10, 5)]
+
+
+def test_scan_view_reads_one_view_folder(spark, sf001):
+    root = fresh_dir(spark, "scan-view")
+    writes = spark.read.parquet(f"{sf001}/view_writes.parquet")
+    viewstore.write_log(writes, root)
+    got = viewstore.scan_view(spark, root, "events_per_location_per_hour_speed")
+    assert _rows(got) == _rows(views.read_view(writes, "events_per_location_per_hour_speed"))
+    assert "PartitionFilters: [isnotnull(view" in got._jdf.queryExecution().executedPlan().toString()
