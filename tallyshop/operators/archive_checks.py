@@ -60,29 +60,24 @@ def _null_mask(cols: list[str]):
 def redelivered_events_report(raw: DataFrame) -> DataFrame:
     """Groups of archive rows equal in every column but ``event_id``, with two or more rows.
 
-    Rows are grouped by a 128-bit fingerprint of their 18 payload columns (two
-    independently seeded 64-bit hashes plus a null mask) instead of the columns
-    themselves. The shuffle then carries a few fixed-size values per row rather
-    than whole rows with multi-KB strings, and the partial aggregation keeps
-    only the columns the report shows.
+    Rows are grouped by the five payload columns the report shows, compared
+    exactly, plus a 128-bit fingerprint of the other thirteen (two
+    independently seeded 64-bit hashes and a null mask) instead of those
+    columns themselves. The shuffle then carries a few small values per row
+    rather than whole rows with multi-KB strings. The smallest ``event_id`` is
+    a string minimum, which Spark aggregates by sorting, with a map-side
+    partial step.
     """
-    payload = [c for c in RAW_COLUMNS if c != "event_id"]
-    fp1 = F.xxhash64(*[F.col(c) for c in payload])
-    fp2 = F.xxhash64(F.lit("second-seed"), *[F.col(c) for c in reversed(payload)])
-    keyed = raw.select(
-        fp1.alias("_fp1"), fp2.alias("_fp2"), _null_mask(payload).alias("_nulls"),
-        "event_id", "message_id", "transaction_id", "timestamp", "location", "quantity",
-    )
-    groups = keyed.groupBy("_fp1", "_fp2", "_nulls").agg(
+    shown = ["message_id", "transaction_id", "timestamp", "location", "quantity"]
+    hidden = [c for c in RAW_COLUMNS if c != "event_id" and c not in shown]
+    fp1 = F.xxhash64(*[F.col(c) for c in hidden])
+    fp2 = F.xxhash64(F.lit("second-seed"), *[F.col(c) for c in reversed(hidden)])
+    keyed = raw.select(fp1.alias("_fp1"), fp2.alias("_fp2"), _null_mask(hidden).alias("_nulls"), "event_id", *shown)
+    groups = keyed.groupBy("_fp1", "_fp2", "_nulls", *shown).agg(
         F.min("event_id").alias("first_event_id"),
         F.count(F.lit(1)).alias("copies"),
-        F.first("message_id").alias("message_id"),
-        F.first("transaction_id").alias("transaction_id"),
-        F.first("timestamp").alias("timestamp"),
-        F.first("location").alias("location"),
-        F.first("quantity").alias("quantity"),
     )
-    return groups.filter(F.col("copies") >= 2).drop("_fp1", "_fp2", "_nulls")
+    return groups.filter(F.col("copies") >= 2).select("first_event_id", "copies", *shown)
 
 
 def product_range_violations(raw: DataFrame, departments: DataFrame) -> DataFrame:

@@ -131,3 +131,21 @@ def test_scan_view_reads_one_view_folder(spark, sf001):
     got = viewstore.scan_view(spark, root, "events_per_location_per_hour_speed")
     assert _rows(got) == _rows(views.read_view(writes, "events_per_location_per_hour_speed"))
     assert "PartitionFilters: [isnotnull(view" in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_redelivery_groups_tell_nulls_in_different_columns_apart(spark):
+    from tallyshop.operators.archive_checks import redelivered_events_report
+    from tallyshop.schema import RAW_EVENTS
+
+    # Made-up archive rows: two true copies, and two rows that differ only in which column is null.
+    ts = dt.datetime(2018, 1, 1, 0, 0)
+    base = [2018, 1, 1, 0, 0, None, 1, ts, "app_ad", None, None, "CA", "TV", 1, 2, "purchase", 5, "paypal", "pickup"]
+
+    def row(event_id, device, os_):
+        r = list(base)
+        r[5], r[9], r[10] = event_id, device, os_
+        return tuple(r)
+
+    rows = [row("b", "pc", "linux"), row("a", "pc", "linux"), row("c", None, "x"), row("d", "x", None)]
+    got = redelivered_events_report(spark.createDataFrame(rows, RAW_EVENTS)).collect()
+    assert [(r.first_event_id, r.copies) for r in got] == [("a", 2)]
