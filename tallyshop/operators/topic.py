@@ -28,7 +28,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def hourly_facts(records: DataFrame, keep=tuple(RECORD_KEY), extra=()) -> DataFrame:
+def hourly_facts(records: DataFrame, keep=tuple(RECORD_KEY)) -> DataFrame:
     """One fact per strictly valid record: UTC hour, location and ``count`` (quantity as long).
 
     Validity is the strict message schema with productId also within 32 bits,
@@ -41,7 +41,6 @@ def hourly_facts(records: DataFrame, keep=tuple(RECORD_KEY), extra=()) -> DataFr
     parts = calendar_parts(ts, "UTC")
     columns = [
         *[F.col(k) for k in keep],
-        *extra,
         parts["year"].alias("year"),
         parts["month"].alias("month"),
         parts["day"].alias("day"),
