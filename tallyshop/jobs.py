@@ -151,10 +151,18 @@ def scan_raw_archive(spark: SparkSession, tables_dir: str, start=(2017, 12, 31,
     return archive.scan_hour_range(spark, table_path(tables_dir, "raw_events"), start, end)
 
 
+ARCHIVE_TABLE = "tallyshop_raw_archive"
+VIEW_STORE_TABLE = "tallyshop_view_store"
+
+
 def compact_archive_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite the archive into few large files per hour partition and read it back."""
+    """Rewrite the archive into few large files per hour partition, switch the archive table to it, read it back.
+
+    Readers of the SQL name see the previous files or the compacted ones,
+    never a mix: the switch is one catalog update.
+    """
     out = fresh_dir(spark, "archive-compacted")
-    return compaction.compact_archive(spark, table_path(tables_dir, "raw_events"), out)
+    return compaction.compact_archive(spark, table_path(tables_dir, "raw_events"), out, table=ARCHIVE_TABLE)
 
 
 def republish_archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,7 +398,7 @@ def speed_views_as_of(spark: SparkSession, tables_dir: str, moment: str = "2018-
 def compact_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact all stored views into one snapshot per view, swap it in, and read it back."""
     store = fresh_dir(spark, "views-compacted")
-    snapshot = compaction.compact_view_store(spark, _writes(spark, tables_dir), store)
+    snapshot = compaction.compact_view_store(spark, _writes(spark, tables_dir), store, table=VIEW_STORE_TABLE)
     return views.read_views(snapshot).select(*VIEW_COLUMNS)
 
 

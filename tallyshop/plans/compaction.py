@@ -9,7 +9,7 @@ from tallyshop.operators.joins import join_small
 from tallyshop.operators.views import counter_writes, read_counter_views, speed_writes
 from tallyshop.schema import ARCHIVE_PARTITION, RAW_COLUMNS, VIEW_KEYS, VIEW_WRITE_COLUMNS
 from tallyshop.sources.archive import scan_raw_events
-from tallyshop.sources.catalog import publish_table
+from tallyshop.sources.catalog import publish_view
 from tallyshop.sources.viewstore import read_log, write_log
 
 # Run id under which a compacted counter view stores its folded totals.
@@ -30,7 +30,7 @@ def compact_archive(
     a hot hour is split across tasks while a quiet hour stays one file. The
     per-hour row counts are one small aggregate (one row per hour); they are
     broadcast only after their size is checked. The result is written to a
-    new location; with ``table`` the catalog is switched to it in one step.
+    new location; with ``table`` that SQL name is switched to it in one step.
     """
     raw = scan_raw_events(spark, archive_path)
     sizes = raw.groupBy(*ARCHIVE_PARTITION).agg(
@@ -47,10 +47,8 @@ def compact_archive(
         .partitionBy(*ARCHIVE_PARTITION)
         .parquet(out_path)
     )
-    if table:
-        publish_table(spark, table, out_path)
-        return spark.table(table).select(*RAW_COLUMNS)
-    return scan_raw_events(spark, out_path)
+    compacted = scan_raw_events(spark, out_path)
+    return publish_view(spark, table, compacted) if table else compacted
 
 
 def view_snapshot(writes: DataFrame) -> DataFrame:
@@ -75,9 +73,7 @@ def view_snapshot(writes: DataFrame) -> DataFrame:
 
 
 def compact_view_store(spark: SparkSession, writes: DataFrame, out_path: str, table: str | None = None) -> DataFrame:
-    """Write the snapshot of ``writes`` to a new store and, with ``table``, switch to it."""
+    """Write the snapshot of ``writes`` to a new store and, with ``table``, switch that SQL name to it."""
     write_log(view_snapshot(writes), out_path)
-    if table:
-        publish_table(spark, table, out_path)
-        return spark.table(table).select(*VIEW_WRITE_COLUMNS)
-    return read_log(spark, out_path)
+    snapshot = read_log(spark, out_path)
+    return publish_view(spark, table, snapshot) if table else snapshot

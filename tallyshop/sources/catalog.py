@@ -8,22 +8,17 @@ from tallyshop.operators.views import read_view
 from tallyshop.schema import COUNTER_VIEWS, SPEED_VIEWS, VIEW_KEYS
 
 
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def publish_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Point catalog table ``name`` at the data in ``path``.
-
-    Switching a table's location is a single catalog update, so readers that
-    go through the name see either the old files or the new ones, never a mix.
-    That is how rewritten archives and compacted view stores are swapped in.
+def publish_view(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Point the SQL name ``name`` at ``df`` (typically a fresh read of rewritten files).
+
+    Replacing a view's definition is one catalog step, so a reader resolving
+    the name gets either the old files or the new ones, never a mix of both.
+    Table locations are not switched instead: for partitioned data the
+    session catalog keeps the old partitions registered, which would expose
+    both sets of files.
     """
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {_quote(name)} USING {fmt} LOCATION '{path}'")
+    df.createOrReplaceTempView(name)
+    return spark.table(name)
 
 
 def register_view_tables(spark: SparkSession, raw: DataFrame, writes: DataFrame) -> list[str]:

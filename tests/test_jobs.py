@@ -71,16 +71,15 @@ def test_registering_twice_changes_nothing(spark, sf001):
     assert dict(first)["events_per_location_per_hour_speed"] == n
 
 
-def test_publish_table_switches_readers_in_one_step(spark):
+def test_publish_view_switches_readers_in_one_step(spark):
     root = fresh_dir(spark, "publish-test")
-    spark.createDataFrame([(1,)], "x INT").write.parquet(f"{root}/v1")
-    spark.createDataFrame([(2,), (3,)], "x INT").write.parquet(f"{root}/v2")
+    spark.createDataFrame([(1, 2017)], "x INT, year INT").write.partitionBy("year").parquet(f"{root}/v1")
+    spark.createDataFrame([(2, 2018), (3, 2018)], "x INT, year INT").write.partitionBy("year").parquet(f"{root}/v2")
     name = "publish_test_" + root.rsplit("-", 1)[-1]
-    catalog.publish_table(spark, name, f"{root}/v1")
+    catalog.publish_view(spark, name, spark.read.parquet(f"{root}/v1"))
     assert [r.x for r in spark.table(name).collect()] == [1]
-    catalog.publish_table(spark, name, f"{root}/v2")
-    assert sorted(r.x for r in spark.table(name).collect()) == [2, 3]
-    spark.sql(f"DROP TABLE {name}")
+    catalog.publish_view(spark, name, spark.read.parquet(f"{root}/v2"))
+    assert sorted(r.x for r in spark.sql(f"SELECT x FROM {name}").collect()) == [2, 3]
 
 
 @pytest.mark.parametrize("bucket_seconds", [1, 60, 86400])
@@ -149,3 +148,12 @@ def test_redelivery_groups_tell_nulls_in_different_columns_apart(spark):
     rows = [row("b", "pc", "linux"), row("a", "pc", "linux"), row("c", None, "x"), row("d", "x", None)]
     got = redelivered_events_report(spark.createDataFrame(rows, RAW_EVENTS)).collect()
     assert [(r.first_event_id, r.copies) for r in got] == [("a", 2)]
+
+
+def test_compaction_jobs_switch_their_names(spark, sf001):
+    first = jobs.compact_views(spark, sf001)
+    files1 = set(spark.table(jobs.VIEW_STORE_TABLE).inputFiles())
+    second = jobs.compact_views(spark, sf001)
+    files2 = set(spark.table(jobs.VIEW_STORE_TABLE).inputFiles())
+    assert files1 and files2 and not files1 & files2
+    assert _rows(first) == _rows(second)
