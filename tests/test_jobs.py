@@ -157,3 +157,13 @@ def test_compaction_jobs_switch_their_names(spark, sf001):
     files2 = set(spark.table(jobs.VIEW_STORE_TABLE).inputFiles())
     assert files1 and files2 and not files1 & files2
     assert _rows(first) == _rows(second)
+
+
+def test_counter_stream_stateful_stream_and_batch_agree(spark, sf001):
+    from tallyshop.operators.rollups import all_grains, with_view_names
+
+    counter = jobs.counter_rollup_stream(spark, sf001)
+    speed = jobs.stateful_rollup_stream(spark, sf001).withColumn("view", F.regexp_replace("view", "_speed$", ""))
+    facts = jobs.to_hourly_facts(spark, sf001)
+    batch = with_view_names(all_grains(facts, measure="count")).select("view", *VIEW_KEYS, "count")
+    assert _rows(counter) == _rows(speed) == _rows(batch)
