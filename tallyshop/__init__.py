@@ -5,5 +5,3 @@ summed into quantity views at nine time/location grains. Everything here is a
 DataFrame transformation or a Structured Streaming query, so the same code runs
 on a laptop session and on a large cluster.
 """
-
-__all__ = ["schema"]
