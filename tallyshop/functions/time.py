@@ -46,8 +46,17 @@ def calendar_parts(ts: Column, tz: str = "UTC") -> dict[str, Column]:
     }
 
 
+# Largest epoch-millisecond magnitude whose microseconds still fit a long.
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
+
+
 def epoch_millis_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
+    """Timestamp of epoch milliseconds; null where Spark's timestamp range ends.
+
+    ``timestamp_millis`` raises on larger values, and one such message must not
+    stop a stream.
+    """
+    return F.when(ms.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.timestamp_millis(ms))
 
 
 def utc_date(ts: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyshop.functions.decode import lenient_columns, strict_columns
 from tallyshop.functions.rows import project_where
 from tallyshop.functions.text import space_tokens
-from tallyshop.functions.time import MICROS_PER_HOUR, calendar_parts, utc_date
+from tallyshop.functions.time import MICROS_PER_HOUR, calendar_parts, epoch_millis_to_timestamp, utc_date
 from tallyshop.schema import INT32_MAX, INT32_MIN, RECORD_KEY
 
 HOURLY_KEYS = ["year", "month", "day", "hour", "location"]
@@ -37,7 +37,7 @@ def hourly_facts(records: DataFrame, keep=tuple(RECORD_KEY)) -> DataFrame:
     (keeping the record key) so that only the narrow fact rows are shuffled.
     """
     fields, valid = strict_columns(F.col("value"), product_id_32bit=True)
-    ts = F.timestamp_millis(fields["timestamp"])
+    ts = epoch_millis_to_timestamp(fields["timestamp"])
     parts = calendar_parts(ts, "UTC")
     columns = [
         *[F.col(k) for k in keep],

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyshop.functions.decode import lenient_columns
 from tallyshop.functions.ids import uuid_from
 from tallyshop.functions.rows import project_where
-from tallyshop.functions.time import calendar_parts
+from tallyshop.functions.time import calendar_parts, epoch_millis_to_timestamp
 from tallyshop.operators.topic import reject_reason
 from tallyshop.schema import ARCHIVE_PARTITION, MESSAGE_FIELDS, RAW_COLUMNS, WIRE_TO_ARCHIVE
 from tallyshop.sources.topic import distinct_stream_records
@@ -23,7 +23,7 @@ def raw_event_columns() -> list:
     again after a restart gets the id it had before.
     """
     fields, _ = lenient_columns(F.col("value"))
-    ts = F.timestamp_millis(fields["timestamp"])
+    ts = epoch_millis_to_timestamp(fields["timestamp"])
     parts = calendar_parts(ts, "UTC")
     cols = {WIRE_TO_ARCHIVE[n]: fields[n] for n, _ in MESSAGE_FIELDS}
     cols["timestamp"] = ts

@@ -131,3 +131,13 @@ def test_reject_summary_counts_distinct_rejected_records(spark, sf001):
             expected[key] = expected.get(key, 0) + 1
     got = {(r.arrival_date, r.reject_reason): r.records for r in jobs.reject_summary(spark, sf001).collect()}
     assert got == expected
+
+
+def test_facts_survive_a_timestamp_beyond_the_timestamp_range(spark):
+    from tallyshop.operators.topic import hourly_facts
+
+    # A made-up message whose timestamp is a valid 64-bit integer but no representable instant.
+    value = _with(timestamp=9000000000000000000)
+    df = spark.createDataFrame([("t", 0, 0, value)], "topic STRING, kafka_partition INT, kafka_offset BIGINT, value STRING")
+    rows = hourly_facts(df).collect()
+    assert len(rows) == 1 and rows[0].year is None and rows[0]["count"] == 3
