@@ -87,4 +87,4 @@ def stored_minus_utc_minutes(year, month, day, hour, minutes, ts: Column) -> Col
     )
     stored_minute = F.unix_date(date).cast("long") * 1440 + hour.cast("long") * 60 + minutes.cast("long")
     ts_minute = _floor_div(F.unix_micros(ts), MICROS_PER_MINUTE)
-    return F.when(valid, (stored_minute - ts_minute).cast("int"))
+    return F.when(valid, (stored_minute - ts_minute).try_cast("int"))
