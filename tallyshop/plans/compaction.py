@@ -16,6 +16,11 @@ from tallyshop.sources.viewstore import read_log, write_log
 SNAPSHOT_RUN = "compacted"
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+
+
 def compact_archive(
     spark: SparkSession,
     archive_path: str,
@@ -38,9 +43,14 @@ def compact_archive(
     )
     sized = join_small(raw, sizes, on=ARCHIVE_PARTITION, max_rows=1_000_000)
     salt = F.pmod(F.xxhash64("event_id", "message_id", "transaction_id"), F.col("_files"))
+    # One write task per output file, up to the shuffle partition count. The
+    # count is given explicitly so adaptive execution does not merge a small
+    # archive's thousands of hour files into one task.
+    files = sizes.agg(F.sum("_files")).first()[0] or 1
+    tasks = max(1, min(int(files), _shuffle_partitions(spark)))
     (
         sized.withColumn("_salt", salt)
-        .repartition(*ARCHIVE_PARTITION, "_salt")
+        .repartition(tasks, *ARCHIVE_PARTITION, "_salt")
         .select(*RAW_COLUMNS)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)
