@@ -167,3 +167,18 @@ def test_counter_stream_stateful_stream_and_batch_agree(spark, sf001):
     facts = jobs.to_hourly_facts(spark, sf001)
     batch = with_view_names(all_grains(facts, measure="count")).select("view", *VIEW_KEYS, "count")
     assert _rows(counter) == _rows(speed) == _rows(batch)
+
+
+def test_compaction_leaves_one_file_per_quiet_hour_and_splits_big_hours(spark, sf001):
+    import collections
+
+    root = fresh_dir(spark, "compact-files")
+    archive_path = f"{sf001}/raw_events.parquet"
+    compacted = compaction.compact_archive(spark, archive_path, f"{root}/one", rows_per_file=1_000_000)
+    per_hour = collections.Counter(f.rsplit("/", 1)[0] for f in compacted.inputFiles())
+    assert set(per_hour.values()) == {1}
+    # With a tiny file size the busiest hours are split over several files, each holding at most that many rows.
+    small = compaction.compact_archive(spark, archive_path, f"{root}/small", rows_per_file=3)
+    sizes = small.groupBy(F.input_file_name().alias("f")).count().collect()
+    assert max(r["count"] for r in sizes) <= 3
+    assert small.count() == spark.read.parquet(archive_path).count()
