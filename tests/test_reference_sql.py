@@ -16,3 +16,17 @@ def test_job_matches_reference_sql(spark, request, name, dataset):
     tables_dir = request.getfixturevalue(dataset)
     expected = duckdb_result(SQL[name], tables_dir)
     assert_same(getattr(jobs, name)(spark, tables_dir), expected, ordered=name in ORDERED)
+
+
+TIME_SENSITIVE = ["events_per_location_per_hour_local", "event_time_parts", "calendar_mismatch_report",
+                  "late_arrival_per_hour", "monitor_batch_counts", "counter_views_as_of", "to_hourly_facts"]
+
+
+@pytest.mark.parametrize("name", TIME_SENSITIVE)
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(getattr(jobs, name)(spark, sf001), duckdb_result(SQL[name], sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
