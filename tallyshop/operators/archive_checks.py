@@ -100,11 +100,20 @@ def product_range_violations(raw: DataFrame, departments: DataFrame) -> DataFram
 
 
 def archive_partition_counts(raw: DataFrame) -> DataFrame:
-    """Rows, quantity and distinct non-null locations per stored hour partition."""
-    return raw.groupBy(*ARCHIVE_PARTITION).agg(
+    """Rows, quantity and distinct non-null locations per stored hour partition.
+
+    Summed per (hour, location) first, then per hour: two hash aggregations
+    with map-side combining, where a distinct count next to other aggregates
+    would make Spark duplicate every row through an ``Expand``.
+    """
+    per_location = raw.groupBy(*ARCHIVE_PARTITION, "location").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("quantity").cast("long")).alias("quantity"),
-        F.count_distinct("location").alias("locations"),
+    )
+    return per_location.groupBy(*ARCHIVE_PARTITION).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("quantity").alias("quantity"),
+        F.count("location").alias("locations"),
     )
 
 
