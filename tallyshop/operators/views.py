@@ -85,12 +85,21 @@ def view_grain_totals(writes: DataFrame) -> DataFrame:
 
 
 def view_freshness(writes: DataFrame) -> DataFrame:
-    """Per (view, run_id): last batch, last write time, batches and distinct writes."""
-    return writes.groupBy("view", "run_id").agg(
+    """Per (view, run_id): last batch, last write time, batches and distinct writes.
+
+    Distinct writes, then batches, then runs: three small hash aggregations
+    with map-side combining, instead of two distinct counts that Spark would
+    evaluate by duplicating every row.
+    """
+    distinct_writes = writes.select(*WRITE, "written_at").distinct()
+    per_batch = distinct_writes.groupBy(*WRITE).agg(
+        F.count(F.lit(1)).alias("_writes"), F.max("written_at").alias("_last")
+    )
+    return per_batch.groupBy("view", "run_id").agg(
         F.max("batch_id").alias("last_batch_id"),
-        F.max("written_at").alias("last_written_at"),
-        F.count_distinct("batch_id").alias("batches"),
-        F.count_distinct("batch_id", "written_at").alias("writes"),
+        F.max("_last").alias("last_written_at"),
+        F.count(F.lit(1)).alias("batches"),
+        F.sum("_writes").alias("writes"),
     )
 
 
