@@ -112,8 +112,8 @@ def replayed_batch_audit(writes: DataFrame) -> DataFrame:
     the batch's number of writes.
     """
     rows = writes.select(*WRITE, "written_at", *VIEW_KEYS, "count").distinct()
-    per_batch = writes.groupBy(*WRITE).agg(
-        F.count_distinct("written_at").alias("writes"),
+    per_batch = writes.select(*WRITE, "written_at").distinct().groupBy(*WRITE).agg(
+        F.count(F.lit(1)).alias("writes"),
         F.min("written_at").alias("first_written_at"),
         F.max("written_at").alias("last_written_at"),
     ).filter(F.col("writes") >= 2)
