@@ -62,13 +62,13 @@ def strict_columns(value: Column, product_id_32bit: bool = False) -> tuple[dict[
     fields: dict[str, Column] = {}
     checks: list[Column] = [single_object(value)]
     for name, kind in MESSAGE_FIELDS:
-        path = f"$.{name}"
-        json_kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+        sub = F.try_variant_get(v, f"$.{name}", "variant")
+        json_kind = F.schema_of_variant(sub)
         if kind == "string":
-            fields[name] = F.try_variant_get(v, path, "string")
+            fields[name] = F.try_variant_get(sub, "$", "string")
             checks.append(json_kind == F.lit("STRING"))
         else:
-            as_long = F.try_variant_get(v, path, "bigint")
+            as_long = F.try_variant_get(sub, "$", "bigint")
             ok = (json_kind == F.lit("BIGINT")) & as_long.isNotNull()
             if kind == "int" or (name == "productId" and product_id_32bit):
                 ok = ok & _in_int32(as_long)
