@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,3 +37,20 @@ def components(links: DataFrame) -> DataFrame:
         state = now
     low = edges.select("b").distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("class_id")).union(low.select("b", "b"))
+
+
+def successors(rows: DataFrame, key: str, ranges: int = 256) -> DataFrame:
+    """``rows``, whose keys are distinct, with ``next_id``: the next larger key, or for the largest key the smallest.
+
+    Keys are cut into ranges of about equal size, so that no task sorts them all;
+    the last key of a range is followed by the first of the next range.
+    """
+    bounds = rows.agg(F.percentile_approx(key, [i / ranges for i in range(1, ranges)])).first()[0] or []
+    place = F.size(F.filter(F.lit(np.array(sorted(set(bounds)), dtype=np.int64)), lambda bound: bound < F.col(key))) if bounds else F.lit(0)
+    ranged = rows.withColumn("range", place)
+    firsts = {row.range: row.low for row in ranged.groupBy("range").agg(F.min(key).alias("low")).collect()}
+    order = sorted(firsts)
+    after = {r: firsts[order[(i + 1) % len(order)]] for i, r in enumerate(order)}
+    follow = F.create_map(*(F.lit(x) for pair in after.items() for x in pair))[F.col("range")] if after else F.lit(None).cast("long")
+    own = F.lead(key).over(Window.partitionBy("range").orderBy(key))
+    return ranged.withColumn("next_id", F.coalesce(own, follow)).drop("range")
