@@ -17,6 +17,7 @@ from tallyshop.llm.common import successors
 from tallyshop.sources.tables import read_table
 
 SAMPLES = 32
+_SAMPLES_PER_ROW = 8  # keeps the generated code of a row short enough to be compiled
 _TABLE_BITS = 10
 
 
@@ -32,7 +33,7 @@ def gamma_quantiles(n: int) -> np.ndarray:
 _GAMMA = gamma_quantiles(1 << _TABLE_BITS)
 
 
-def _sample(k: int, word: Column, log_weight: Column, rates: Column, costs: Column) -> Column:
+def _sample(k: Column, word: Column, log_weight: Column, rates: Column, costs: Column) -> Column:
     """One word's entry for sample k: its rank in the upper half, what it stands for in the lower half.
 
     Consistent weighted sampling takes the word with the least
@@ -40,7 +41,7 @@ def _sample(k: int, word: Column, log_weight: Column, rates: Column, costs: Colu
     are gamma and b is uniformly distributed.
     """
     size = 1 << _TABLE_BITS
-    draw = F.xxhash64(word, F.lit(k))
+    draw = F.xxhash64(word, k)
     rate = rates[draw.bitwiseAND(size - 1).cast("int")]
     cost = costs[F.shiftright(draw, _TABLE_BITS).bitwiseAND(size - 1).cast("int")]
     offset = F.shiftrightunsigned(draw, 32) / float(1 << 32)
@@ -56,15 +57,21 @@ def fingerprints(texts: DataFrame, keys: list[str], columns: list[str]) -> DataF
     one text. If the rows are partitioned by one of the keys, nothing is shuffled.
     """
     words = lambda c: F.split(F.trim(F.lower(F.coalesce(c, F.lit("")))), r"\s+")
-    sides = F.explode(F.array(*(F.struct(F.lit(i).alias("side"), words(F.col(c)).alias("words")) for i, c in enumerate(columns))))
-    word = texts.select(*keys, sides.alias("part")).select(*keys, "part.side", F.explode("part.words").alias("word"))
+    sides = F.inline(F.array(*(F.struct(F.lit(i).alias("side"), words(F.col(c)).alias("words")) for i, c in enumerate(columns))))
+    word = texts.select(*keys, sides)
+    word = word.select(*keys, "side", F.explode("words").alias("word"))
     word = word.select(*keys, "side", F.xxhash64("word").alias("word"), F.length("word").alias("letters"))
     weighed = word.groupBy(*keys, "side", "word").agg(F.log(F.sum("letters") + F.lit(1.0)).alias("log_weight"))
     rates, costs = F.lit(_GAMMA), F.lit(np.log(_GAMMA))
-    least = [F.min(_sample(k, F.col("word"), F.col("log_weight"), rates, costs)).alias(f"s{k}") for k in range(SAMPLES)]
-    sampled = weighed.groupBy(*keys, "side").agg(*least)
-    samples = F.array(*(F.col(f"s{k}").bitwiseAND(0xFFFFFFFF) for k in range(SAMPLES)))
-    return sampled.groupBy(*keys).agg(*(F.max(F.when(F.col("side") == i, samples)).alias(c) for i, c in enumerate(columns)))
+    part = F.explode(F.lit(np.arange(0, SAMPLES, _SAMPLES_PER_ROW))).alias("first")
+    least = [
+        F.min(_sample(F.col("first") + k, F.col("word"), F.col("log_weight"), rates, costs)).alias(f"s{k}") for k in range(_SAMPLES_PER_ROW)
+    ]
+    sampled = weighed.select(*keys, "side", "word", "log_weight", part).groupBy(*keys, "side", "first").agg(*least)
+    samples = F.array(*(F.col(f"s{k}").bitwiseAND(0xFFFFFFFF) for k in range(_SAMPLES_PER_ROW)))
+    parts = [F.max(F.when((F.col("side") == i) & (F.col("first") == first), samples)) for i in range(len(columns)) for first in range(0, SAMPLES, _SAMPLES_PER_ROW)]
+    width = SAMPLES // _SAMPLES_PER_ROW
+    return sampled.groupBy(*keys).agg(*(F.concat(*parts[i * width : (i + 1) * width]).alias(c) for i, c in enumerate(columns)))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -83,15 +90,16 @@ def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
     the last. Null texts count as empty. Rows without an id are left out; of rows
     that repeat an id, the largest text counts.
     """
-    docs = docs.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
-    sizes = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"))
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    sizes = docs.groupBy("doc_id").agg(F.max(F.length("text")).cast("long").alias("n_chars"))
+    docs = docs.groupBy("doc_id").agg(F.max(F.struct(F.length("text"), "text")).alias("largest")).select("doc_id", "largest.text")
     order = successors(sizes, "doc_id").checkpoint()
-    before = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), F.expr("n_chars div 2").alias("wanted"))
-    heads = docs.join(before, "doc_id").select(F.col("for_id").alias("doc_id"), "wanted", F.expr("left(text, int(wanted))").alias("head"))
-    edited = docs.join(heads, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
-    edited = edited.withColumn("edited", F.expr("concat(left(text, int(n_chars - wanted)), head)"))
-    edited = edited.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
-    samples = fingerprints(edited, ["doc_id", "n_chars", "edited_sha256"], ["text", "edited"]).checkpoint()
+    before = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), F.expr("int(n_chars div 2)").alias("wanted"))
+    heads = docs.join(before.hint("merge"), "doc_id").select(F.col("for_id").alias("doc_id"), F.expr("left(text, wanted)").alias("head"))
+    edited = docs.join(heads.hint("merge"), "doc_id").withColumn("n_chars", F.length("text").cast("long"))
+    edited = edited.withColumn("edited", F.expr("concat(left(text, int(n_chars - n_chars div 2)), head)"))
+    facts = edited.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
+    samples = fingerprints(edited, ["doc_id"], ["text", "edited"]).join(facts.hint("merge"), "doc_id").checkpoint()
     following = samples.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
     return samples.join(order.select("doc_id", "next_id"), "doc_id").join(following, "next_id").select(
         "doc_id", "n_chars", "edited_sha256",
