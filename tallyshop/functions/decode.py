@@ -23,23 +23,24 @@ from tallyshop.functions.rows import project_where
 from tallyshop.schema import INT32_MAX, INT32_MIN, MESSAGE_FIELDS
 
 _INT64_TEXT = r"^-?[0-9]{1,19}$"
-# A value holding one JSON object: it starts with "{" and ends with "}", give or take white space.
-_ONE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
-# In one JSON object a "}" is only ever followed by ",", "}", "]" or white space.
-_AFTER_CLOSE = r"\}\s*[^\s,\}\]]"
+# A value that starts with "{" and ends with "}", give or take white space.
+_BRACED = r"(?s)^\s*\{.*\}\s*$"
+# The same without any other brace: no second object can hide in it.
+_PLAIN = r"^\s*\{[^{}]*\}\s*$"
 
 
 def single_object(value: Column) -> Column:
     """Whether ``value`` is one JSON object and nothing else.
 
-    Spark's JSON readers stop after the first complete value, so text after it
-    (a second object, stray characters) must be refused separately. Values
-    where a closing brace is followed by something unusual are re-read as the
-    only element of an array, which fails unless exactly one value is there;
-    other values skip that second read.
+    Spark's JSON readers stop after the first complete value, so text after it (a
+    second object, stray characters) must be refused separately. A value with
+    inner braces is read again as the first element of an array whose second and
+    last is the value's digest; only one complete value leaves the digest there.
     """
-    wrapped = F.json_array_length(F.concat(F.lit("["), value, F.lit("]")))
-    return value.rlike(_ONE_OBJECT) & F.when(value.rlike(_AFTER_CLOSE), wrapped == F.lit(1)).otherwise(F.lit(True))
+    digest = F.md5(value.cast("binary"))
+    pair = F.from_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]')), "array<string>", {"allowSingleQuotes": "true"})
+    alone = F.coalesce((F.size(pair) == 2) & (F.try_element_at(pair, F.lit(2)) == digest), F.lit(False))
+    return F.when(value.rlike(_PLAIN), F.lit(True)).otherwise(value.rlike(_BRACED) & alone)
 
 
 def _in_int32(col: Column) -> Column:

@@ -325,21 +325,21 @@ def stream_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monitor_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct topic records per 10-second arrival window, from a stream."""
     root = fresh_dir(spark, "batch-counts")
-    q = monitor.windowed_log(monitor.batch_counts(_topic_stream(spark, tables_dir), seconds=10),
+    q = monitor.windowed_log(_topic_stream(spark, tables_dir), monitor.batch_counts,
                              f"{root}/log", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
     stream_rollups.run_to_end(q)
     log = spark.read.parquet(f"{root}/log")
-    return upsert_log_reader(log, ["window_start"], ["records"])
+    return monitor.read_windowed_log(log, ["window_start"], "records")
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts per 5-second arrival window, from a stream."""
     root = fresh_dir(spark, "word-count")
-    q = monitor.windowed_log(monitor.word_counts(_topic_stream(spark, tables_dir), seconds=5),
+    q = monitor.windowed_log(_topic_stream(spark, tables_dir), monitor.word_counts,
                              f"{root}/log", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
     stream_rollups.run_to_end(q)
     log = spark.read.parquet(f"{root}/log")
-    return upsert_log_reader(log, ["window_start", "word"], ["count"])
+    return monitor.read_windowed_log(log, ["window_start", "word"], "count")
 
 
 def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,14 +365,14 @@ def read_speed_view(spark: SparkSession, tables_dir: str, view: str = "events_pe
 
 
 def add_to_counter_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store every counter write, one folder per batch, and read the nine views back."""
+    """Store every counter write, one folder per view, and read the nine views back."""
     store = fresh_dir(spark, "counter-store")
     viewstore.write_log(views.counter_writes(_writes(spark, tables_dir)), store)
     return views.read_counter_views(viewstore.read_log(spark, store)).select(*VIEW_COLUMNS)
 
 
 def upsert_speed_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store every speed write, one folder per batch, and read the nine views back."""
+    """Store every speed write, one folder per view, and read the nine views back."""
     store = fresh_dir(spark, "speed-store")
     viewstore.write_log(views.speed_writes(_writes(spark, tables_dir)), store)
     return views.read_speed_views(viewstore.read_log(spark, store)).select(*VIEW_COLUMNS)

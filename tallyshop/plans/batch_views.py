@@ -109,5 +109,12 @@ def refresh_hourly_view_range(
     kept = stored.filter(in_months & ~hour_range(start, end))
     staging = staging_path or fresh_dir(spark, "hourly-refresh")
     _write_hourly(fresh.unionByName(kept), staging, dynamic=False)
-    _write_hourly(read_hourly_view(spark, staging), view_path, dynamic=True)
+    months = lambda view: {tuple(row) for row in view.select(*MONTH_PARTITION).distinct().collect()}
+    staged = read_hourly_view(spark, staging)
+    emptied = months(stored.filter(in_months)) - months(staged)
+    _write_hourly(staged, view_path, dynamic=True)
+    nothing = staged.drop(*MONTH_PARTITION).limit(0)
+    for month in emptied:  # a partition without new rows isn't overwritten above
+        folder = "/".join(f"{column}={value}" for column, value in zip(MONTH_PARTITION, month, strict=True))
+        nothing.write.mode("overwrite").parquet(f"{view_path.rstrip('/')}/{folder}")
     return read_hourly_view(spark, view_path).filter(hour_range(start, end))

@@ -6,20 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshop.operators.joins import join_small
-from tallyshop.operators.views import counter_writes, read_counter_views, speed_writes
+from tallyshop.operators.views import counter_writes, speed_writes, standing_counter_rows
 from tallyshop.schema import ARCHIVE_PARTITION, RAW_COLUMNS, VIEW_KEYS, VIEW_WRITE_COLUMNS
 from tallyshop.sources.archive import scan_raw_events
 from tallyshop.sources.catalog import publish_view
 from tallyshop.sources.viewstore import read_log, write_log
 
-# Run id under which a compacted counter view stores its folded totals.
-SNAPSHOT_RUN = "compacted"
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
-    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
-
 
 def compact_archive(
     spark: SparkSession,
@@ -40,14 +32,12 @@ def compact_archive(
     raw = scan_raw_events(spark, archive_path)
     sizes = raw.groupBy(*ARCHIVE_PARTITION).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_files")
-    )
+    ).checkpoint()
     sized = join_small(raw, sizes, on=ARCHIVE_PARTITION, max_rows=1_000_000)
     salt = F.pmod(F.xxhash64("event_id", "message_id", "transaction_id"), F.col("_files"))
-    # One write task per output file, up to the shuffle partition count. The
-    # count is given explicitly so adaptive execution does not merge a small
-    # archive's thousands of hour files into one task.
-    files = sizes.agg(F.sum("_files")).first()[0] or 1
-    tasks = max(1, min(int(files), _shuffle_partitions(spark)))
+    # One write task per output file, given explicitly so that adaptive execution
+    # neither merges thousands of hour files into one task nor caps their number.
+    tasks = int(sizes.agg(F.sum("_files")).first()[0] or 1)
     (
         sized.withColumn("_salt", salt)
         .repartition(tasks, *ARCHIVE_PARTITION, "_salt")
@@ -64,22 +54,17 @@ def compact_archive(
 def view_snapshot(writes: DataFrame) -> DataFrame:
     """One write per view that reads the same as all of ``writes``.
 
-    Counter views fold into one row per key under run ``compacted``, batch 0,
-    stamped with the view's latest write time, so all snapshot rows stand
-    together and later batches add to them. Speed views keep each key's
-    winning row as it was, so later writes still compare against the same
-    write time, batch id and count.
+    Counter views keep the standing rows of every batch under their own run and
+    batch id, so that a batch written again later still replaces its first write;
+    only superseded writes and copies go. Speed views keep each key's winning row
+    as it was, so later writes still compare against the same write time, batch id
+    and count.
     """
-    counters = counter_writes(writes)
-    stamps = counters.groupBy("view").agg(F.max("written_at").alias("written_at"))
-    folded = read_counter_views(counters).join(stamps, on="view").select(
-        "view", F.lit(SNAPSHOT_RUN).alias("run_id"), F.lit(0).cast("long").alias("batch_id"),
-        *VIEW_KEYS, "count", "written_at",
-    )
+    standing = standing_counter_rows(counter_writes(writes))
     speeds = speed_writes(writes)
     winner = F.max_by(F.struct(*VIEW_WRITE_COLUMNS), F.struct("written_at", "batch_id", "count"))
     kept = speeds.groupBy("view", *VIEW_KEYS).agg(winner.alias("_w")).select("_w.*")
-    return folded.select(*VIEW_WRITE_COLUMNS).unionByName(kept.select(*VIEW_WRITE_COLUMNS))
+    return standing.select(*VIEW_WRITE_COLUMNS).unionByName(kept.select(*VIEW_WRITE_COLUMNS))
 
 
 def compact_view_store(spark: SparkSession, writes: DataFrame, out_path: str, table: str | None = None) -> DataFrame:

@@ -139,14 +139,6 @@ SPEED_VIEWS = [g.view + SPEED_SUFFIX for g in GRAINS]
 # The three per-location batch views derived from the hourly batch view.
 BATCH_VIEWS = ["events_per_location_per_day", "events_per_location_per_month", "events_per_location_per_year"]
 
-# Value lists of the event generator, in the order the generator indexes them.
-DEVICES = ["tablet", "phone", "pc", "mac"]
-DESKTOP_OS = ["windows", "osx", "linux", "unix", "chrome"]
-MOBILE_OS = ["android", "osx_mobile", "windows_mobile", "linux_mobile"]
-ORIGINS = ["search_engine_ad", "app_ad", "website_ad", "email_ad", "text_msg_ad", "alexa", "google_home"]
-ACTIONS = ["click_product", "wishlist", "save_for_later", "purchase", "add_to_cart"]
-PAYMENTS = ["credit card", "gift card", "paypal", "visa checkout"]
-SHIPMENTS = ["shipment", "pickup"]
 # Products of department i have ids from max(1, 5000 * i) to that base plus this span.
 PRODUCT_ID_SPAN = 4997
 

@@ -51,7 +51,7 @@ def ingest_raw(
     rejects_path: str,
     checkpoint_root: str,
     trigger: dict | None = None,
-    dedupe_delay: str | None = "1 hour",
+    may_repeat: bool = True,
 ) -> list[StreamingQuery]:
     """Start the archive and reject sinks; returns both queries.
 
@@ -59,7 +59,7 @@ def ingest_raw(
     files and its offsets together: after a restart nothing is lost and nothing
     is written twice.
     """
-    distinct = distinct_stream_records(records, dedupe_delay)
+    distinct = distinct_stream_records(records, may_repeat)
     # Most records of a micro-batch share the current hour. Rows are written
     # by the tasks that decoded them, with no extra shuffle, so every task
     # shares that hot hour; the small files this leaves per hour are merged

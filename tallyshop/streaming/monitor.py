@@ -2,59 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyshop.functions.text import space_tokens
 from tallyshop.sources.topic import distinct_stream_records
-from tallyshop.streaming.common import upsert_log_reader, with_trigger
-
+from tallyshop.streaming.common import with_trigger
 
-def _arrivals(records: DataFrame, dedupe_delay: str | None) -> DataFrame:
-    # Window state expires with a watermark on arrival time, whether or not
-    # repeated offsets need removing.
-    if dedupe_delay is None:
-        return records.withWatermark("arrival_ts", "1 hour")
-    return distinct_stream_records(records, dedupe_delay)
 
-
-def batch_counts(records: DataFrame, seconds: int = 10, dedupe_delay: str | None = "1 hour") -> DataFrame:
-    """Distinct records per arrival window ``[window_start, +seconds)``, aligned to the epoch."""
-    distinct = _arrivals(records, dedupe_delay)
-    return distinct.groupBy(F.window("arrival_ts", f"{seconds} seconds")).agg(
+def batch_counts(records: DataFrame, seconds: int = 10) -> DataFrame:
+    """Records per arrival window ``[window_start, +seconds)``, aligned to the epoch."""
+    return records.groupBy(F.window("arrival_ts", f"{seconds} seconds")).agg(
         F.count(F.lit(1)).alias("records")
     ).select(F.col("window.start").alias("window_start"), "records")
 
 
-def word_counts(records: DataFrame, seconds: int = 5, dedupe_delay: str | None = "1 hour") -> DataFrame:
-    """Occurrences of each space-separated token per arrival window; nothing carries over."""
-    distinct = _arrivals(records, dedupe_delay)
-    words = distinct.select("arrival_ts", F.explode(space_tokens(F.col("value"))).alias("word"))
+def word_counts(records: DataFrame, seconds: int = 5) -> DataFrame:
+    """Occurrences of each space-separated token per arrival window."""
+    words = records.select("arrival_ts", F.explode(space_tokens(F.col("value"))).alias("word"))
     return words.groupBy(F.window("arrival_ts", f"{seconds} seconds"), "word").agg(
         F.count(F.lit(1)).alias("count")
     ).select(F.col("window.start").alias("window_start"), "word", "count")
 
 
-def windowed_log(counts: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Store the windows each batch updated, tagged with the batch id.
+def windowed_log(
+    records: DataFrame, counts: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
+    trigger: dict | None = None, may_repeat: bool = True,
+) -> StreamingQuery:
+    """Store what ``counts`` makes of each micro-batch's records, tagged with the batch id.
 
-    Update mode emits a window as soon as it changes, so the newest values are
-    visible at once; the watermark of the record deduplication lets Spark drop
-    the state of windows that can no longer change. ``read_windowed_log``
-    keeps the latest value per window.
+    A window that several batches add to has a row from each; no window has to be
+    kept in state. ``read_windowed_log`` adds them up.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Appended; a replayed batch writes the same values under the same id.
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+        counts(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+    writer = distinct_stream_records(records, may_repeat).writeStream.foreachBatch(store)
+    return with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
 
 
-def read_windowed_log(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    return upsert_log_reader(log, keys, values)
+def read_windowed_log(log: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Each window's total over all batches; a batch that was stored again counts once."""
+    once = log.groupBy("batch_id", *keys).agg(F.max(value).alias(value))
+    return once.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
 def preview_stream(records: DataFrame, n: int = 10, trigger: dict | None = None, checkpoint: str | None = None) -> StreamingQuery:
