@@ -41,8 +41,8 @@ def _features(text: Text) -> tuple[np.ndarray, np.ndarray]:
     words = words_of(text, PUNCTUATION)
     keys = [words.keys, *(prefix_keys(text, words, n) ^ np.uint64(n) for n in PREFIXES)]
     first = words.first + 2 * _OVER * np.arange(len(words.first))
-    out = np.zeros((len(keys), first[-1]), dtype=np.uint64)
-    out[:, np.arange(len(words.keys)) + 2 * _OVER * words.rows] = keys
+    out = np.zeros((len(keys), first[-1]), dtype=np.uint32)
+    out[:, np.arange(len(words.keys)) + 2 * _OVER * words.rows] = [own >> np.uint64(32) for own in keys]
     return out, first
 
 
@@ -154,7 +154,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     ids = F.broadcast(chosen[0].union(chosen[1]).withColumnRenamed("doc_id", "labelled_id"))
     sample = (
         docs.select("doc_id", "text", "lang").join(ids, F.col("doc_id") == F.col("labelled_id"))
-        .select("text", "lang", "toxic", F.xxhash64("doc_id").alias("place")).toArrow().sort_by("place")
+        .select("text", "lang", "toxic", F.xxhash64("doc_id").alias("place")).orderBy("place").toArrow()
     )
     toxic = sample.column("toxic").to_numpy().astype(np.float32)
     languages = np.array([str(x) for x in sample.column("lang").to_pylist()], dtype=object)
@@ -162,12 +162,15 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     for part in slices(iter(sample.select(["text"]).combine_chunks().to_batches())):
         features, first = _features(text_of(part.column("text")))
         rows += np.split(features, first[1:-1], axis=1)
+    del sample
+    pa.default_memory_pool().release_unused()
     calibrating = np.arange(len(rows)) % 4 == 3
     learning = np.flatnonzero(~calibrating)
     distinct = [np.unique(rows[i]) for i in learning]
-    keys, counts = np.unique(np.concatenate(distinct), return_counts=True) if distinct else (np.zeros(0, np.uint64), np.zeros(0))
+    keys, counts = np.unique(np.concatenate(distinct), return_counts=True) if distinct else (np.zeros(0, np.uint32), np.zeros(0))
     network = TextNetwork(keys[counts >= MIN_SAMPLE_DOCUMENTS])
-    rows = [network.lookup(row) for row in rows]
+    for i, row in enumerate(rows):  # in place, to hold one copy at a time
+        rows[i] = network.lookup(row)
     network.fit([rows[i] for i in learning], toxic[learning])
     thresholds: dict[str, float] = {}
     held = np.flatnonzero(calibrating)
