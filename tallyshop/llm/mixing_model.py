@@ -3,8 +3,9 @@
 Texts are read as 5-bit symbols: white space, which also closes a text, the commonest
 punctuation and a-z have one symbol each; any other byte is an escape and two half-bytes.
 Each symbol is coded in five binary decisions. For every decision, each context
-(the last three symbols, the last four, and the word so far) gives the log odds
-seen after it in the training texts. A logistic mixer adds them up under weights
+(the last four symbols, the last six, and the word so far) gives the log odds seen
+after it in the training texts. Six symbols reach back into the word before, whose
+ending tells the language. A logistic mixer adds them up under weights
 gated by the decision's place in the symbol. The weights start alike for each text
 and are refined as it is read, so a text's cost depends on nothing but the text
 and the counts.
@@ -17,7 +18,7 @@ import numpy as np
 from tallyshop.llm.words import WHITE, Text, Words, running_sums, span_keys
 
 SYMBOLS = 32
-SLOT_BITS = (16, 18, 19)  # by context
+SLOT_BITS = (17, 19, 17)  # by context
 CONTEXTS = len(SLOT_BITS)
 _FIRST_SLOTS = np.cumsum([0, *(1 << bits for bits in SLOT_BITS)])
 CELLS = int(_FIRST_SLOTS[-1]) * SYMBOLS
@@ -69,7 +70,7 @@ def slots_of(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
     word = np.maximum(np.maximum.accumulate(word)[:n], row_start)
     sums, inverse = running_sums(np.take(_CODE_KEYS, symbols))
     out = np.empty((CONTEXTS, n), dtype=np.int64)
-    for k, begin in enumerate((place - 3, place - 4, word)):
+    for k, begin in enumerate((place - 4, place - 6, word)):
         keys = span_keys(sums, inverse, np.maximum(begin, row_start), place)
         out[k] = (keys >> np.uint64(64 - SLOT_BITS[k])).astype(np.int64) + _FIRST_SLOTS[k]
     return out

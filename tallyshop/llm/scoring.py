@@ -26,7 +26,7 @@ from tallyshop.session import fresh_dir
 from tallyshop.sources.tables import read_table
 
 PACK_BYTES = 8 << 20
-WHOLE_WORD_SHARES = np.array([0.5, 0.7, 0.85, 0.95])
+WHOLE_WORD_SHARES = np.array([0.02, 0.2, 0.5, 0.8])
 _BLOCK = 1 << 16  # cells of the model's table that travel together
 _END = np.uint64(0)  # the key of the end that closes every text
 
