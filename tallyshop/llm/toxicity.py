@@ -4,11 +4,12 @@ A word's vector is the sum of the vectors of the word, its first four and its
 first six bytes, so inflected forms of a known stem are recognised. Filters one
 to three words wide slide over the whole text, each keeps its strongest response,
 and a logistic unit weighs those up. The network is trained in numpy on a bounded
-sample of labelled documents; scoring runs inside Spark's tasks.
+sample of labelled documents; training and scoring run inside Spark's tasks.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -139,31 +140,14 @@ def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     return float((ends[best] + ends[best + 1]) / 2)
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> tuple[TextNetwork, dict[str, float]]:
-    """A network, and a threshold for each language, from labelled documents.
-
-    ``labels`` has (doc_id, toxic). At most ``per_class`` documents of either
-    label are used, those with the smallest hashes of their ids; three quarters
-    train the network, the rest calibrate it. A language with too few documents
-    to calibrate keeps the threshold 0.5.
-    """
-    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = [
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for label in (0, 1)
-    ]
-    ids = F.broadcast(chosen[0].union(chosen[1]).withColumnRenamed("doc_id", "labelled_id"))
-    sample = (
-        docs.select("doc_id", "text", "lang").join(ids, F.col("doc_id") == F.col("labelled_id"))
-        .select("text", "lang", "toxic", F.xxhash64("doc_id").alias("place")).orderBy("place").toArrow()
-    )
+def _fitted(sample: pa.Table) -> tuple[TextNetwork, dict[str, float]]:
+    """The network and the languages' thresholds from rows of (text, lang, toxic)."""
     toxic = sample.column("toxic").to_numpy().astype(np.float32)
     languages = np.array([str(x) for x in sample.column("lang").to_pylist()], dtype=object)
     rows: list[np.ndarray] = []
     for part in slices(iter(sample.select(["text"]).combine_chunks().to_batches())):
         features, first = _features(text_of(part.column("text")))
         rows += np.split(features, first[1:-1], axis=1)
-    del sample
-    pa.default_memory_pool().release_unused()
     calibrating = np.arange(len(rows)) % 4 == 3
     learning = np.flatnonzero(~calibrating)
     distinct = [np.unique(rows[i]) for i in learning]
@@ -184,6 +168,34 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     return network, thresholds
 
 
+def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> tuple[TextNetwork, dict[str, float]]:
+    """A network, and a threshold for each language, from labelled documents.
+
+    ``labels`` has (doc_id, toxic). At most ``per_class`` documents of either
+    label are used, those with the smallest hashes of their ids; three quarters
+    train the network, the rest calibrate it. A language with too few documents
+    to calibrate keeps the threshold 0.5. One task trains on this bounded sample;
+    only the trained network comes to the driver.
+    """
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = [
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for label in (0, 1)
+    ]
+    ids = F.broadcast(chosen[0].union(chosen[1]).withColumnRenamed("doc_id", "labelled_id"))
+    sample = (
+        docs.select("doc_id", "text", "lang").join(ids, F.col("doc_id") == F.col("labelled_id"))
+        .select("text", "lang", "toxic", F.xxhash64("doc_id").alias("place"))
+    )
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            trained = pickle.dumps(_fitted(pa.Table.from_batches(held).sort_by("place")))
+            yield pa.record_batch([pa.array([trained], pa.binary())], ["trained"])
+
+    trained = sample.repartition(1).mapInArrow(fitted, "trained binary").collect()
+    return pickle.loads(trained[0].trained) if trained else (TextNetwork(np.zeros(0, np.uint32)), {})
+
+
 def score_toxicity(docs: DataFrame, network: TextNetwork, thresholds: dict[str, float]) -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1) and ``toxic``, whether it reaches the threshold of the row's language.
 
