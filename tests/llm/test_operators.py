@@ -88,6 +88,19 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert {row.doc_id: row.class_id for row in got.collect()} == wanted
 
 
+def test_edited_copies_are_linked_through_their_original(spark):
+    rng, original = random.Random(8), text(150, 300, 50).split()
+    texts = {0: original}
+    for copy in range(1, 1001):
+        texts[(copy * 7919) % 100_003] = own = list(original)
+        for place in rng.sample(range(5, 290), rng.choice([3, 4, 5])):
+            own[place] = f"edit{copy}"
+    sets = {i: {tuple(own[k : k + 5]) for k in range(len(own) - 4)} for i, own in texts.items()}
+    near = {i for i in texts if len(sets[i] & sets[0]) >= 0.8 * len(sets[i] | sets[0])}
+    got = neardup.near_duplicates(frame(spark, [(i, " ".join(own), "en", "web") for i, own in texts.items()]))
+    assert len(near) > 900 and {row.doc_id for row in got.collect() if row.class_id == 0} >= near
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = {1: 5.0, 2: 1.0, 3: 2.0}, {1: 1.0, 2: 1.0, 4: 3.0}
     wanted = sum(1 / sum(max(a.get(k, 0) / a[j], b.get(k, 0) / b[j]) for k in {*a, *b}) for j in {*a} & {*b})
