@@ -22,7 +22,6 @@ from tallyshop.llm.words import distinct_in_rows, slices, text_of, words_of
 from tallyshop.sources.tables import read_table
 
 BUCKET_BITS = 18
-MAX_DOCUMENT_SHARE = 0.1
 ITEMS_PER_BLOCK = 512
 RANK = 256
 OVERSAMPLING = 16
@@ -35,7 +34,7 @@ MIN_COMMON_WITH_ANSWER = 0.6
 
 
 def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
-    """Weight of each hashed word; words in over a tenth of the documents weigh nothing."""
+    """Weight of each hashed word; also a word of every document weighs something, as a passage may be in all of them."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((1 << BUCKET_BITS) + 1, dtype=np.int64)
@@ -51,7 +50,6 @@ def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     counts = np.zeros((1 << BUCKET_BITS) + 1)
     counts[rows.column("bucket").to_numpy()] = rows.column("n").to_numpy()
     weights = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 1
-    weights[counts[:-1] > max(MAX_DOCUMENT_SHARE * counts[-1], 1)] = 0
     return weights.astype(np.float32)
 
 

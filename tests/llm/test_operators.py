@@ -118,6 +118,13 @@ def test_leaks_are_found_also_when_reworded(spark):
     assert {(row.doc_id, row.item_id) for row in found.collect()} == {(1, 0), (2, 1)}
 
 
+def test_a_passage_that_many_documents_hold_is_found_in_all(spark):
+    passage = text(510, 30, 50)
+    docs = frame(spark, [(i, f"{text(1000 + i, 80, 50)} {'' if i % 3 else passage} {text(1100 + i, 80, 50)}", "en", "web") for i in range(30)])
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert {row.doc_id for row in found.collect()} == set(range(0, 30, 3))
+
+
 def test_licences_ignore_case_punctuation_spelling_and_copyright_lines(spark):
     known = spark.createDataFrame([("own", "Use this under the License, freely.")], "licence string, text string")
     docs = frame(spark, [(1, "Copyright 2020 Someone\nUSE this, under the licence\nfreely", "en", "web"), (2, "Code\nuse this under the license freely!", "en", "web"), (3, "use this under the license", "en", "web")])
