@@ -85,7 +85,7 @@ def _packed(held: list[tuple], ranges: int, name: str) -> pa.RecordBatch:
     ]
     row = {
         "pack": name, "ids": np.concatenate(ids).tolist(), "trained": np.concatenate(trained).tolist(), "sizes": sizes.tolist(),
-        "words": _squeeze(index.astype(np.uint32)), "spelled": _squeeze(np.concatenate(spelled).astype(np.float16)),
+        "words": _squeeze(index.astype(np.uint32)), "spelled": _squeeze(np.concatenate(spelled).astype(np.float32)),
         "asked": asked,
     }
     return pa.RecordBatch.from_pylist([row], schema=_PACK)
@@ -111,7 +111,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     ``score`` is the log10 probability of the lower-cased text, read as its words
     and its end. ``base_score`` is that under smoothed word counts alone: the sum of
     ``log10((c + 1) / (N + V + 1))``. ``n_tokens`` counts the words and the end,
-    ``n_known`` those among the training texts. Null texts count as empty. Words
+    ``n_known`` those among the training texts. Without training texts the end is
+    the only whole word. Null texts count as empty. Words
     are told apart by 64-bit keys. Rows stay as they are, repeated ones too.
     """
     spark = docs.sparkSession
@@ -168,9 +169,11 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 sizes = np.array(row["sizes"])
                 begins = np.cumsum(sizes) - sizes
                 count = known[_unsqueeze(row["words"], "u4", int(sizes.sum()))]
-                spelled = _unsqueeze(row["spelled"], "f2", len(count)).astype(np.float64)
-                whole, letters = count / max(n_tokens, 1), np.exp(-spelled)
-                ways = np.stack([np.add.reduceat(np.log(share * whole + (1 - share) * letters + 1e-300), begins) for share in WHOLE_WORD_SHARES])
+                spelled = _unsqueeze(row["spelled"], "f4", len(count)).astype(np.float64)
+                # Logarithms throughout, as the probability of a long word is too small for a float.
+                with np.errstate(divide="ignore"):
+                    whole = np.log(count / n_tokens) if n_tokens else np.where(np.isinf(spelled), 0.0, -np.inf)
+                ways = np.stack([np.add.reduceat(np.logaddexp(np.log(share) + whole, np.log1p(-share) - spelled), begins) for share in WHOLE_WORD_SHARES])
                 score = (np.logaddexp.reduce(ways, axis=0) - np.log(len(ways))) / np.log(10)
                 base = np.log10((count + 1) / (n_tokens + n_distinct + 1))
                 yield pa.record_batch(

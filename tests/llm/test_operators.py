@@ -125,6 +125,16 @@ def test_a_passage_that_many_documents_hold_is_found_in_all(spark):
     assert {row.doc_id for row in found.collect()} == set(range(0, 30, 3))
 
 
+def test_every_letter_of_a_long_word_counts(spark):
+    rng = random.Random(9)
+    long = {n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n)) for n in (2_000, 20_000)}
+    docs = frame(spark, [(i, text(i), "en", "web") for i in range(50)] + [(n, word, "en", "web") for n, word in long.items()])
+    scores = {row.doc_id: row.score for row in scoring.score_texts(docs, F.col("doc_id") >= 2_000).collect()}
+    assert scores[2_000] < -2_000 and 9 < scores[20_000] / scores[2_000] < 11
+    untrained = scoring.score_texts(docs, F.lit(True)).collect()
+    assert all(np.isfinite(row.score) for row in untrained)
+
+
 def test_licences_ignore_case_punctuation_spelling_and_copyright_lines(spark):
     known = spark.createDataFrame([("own", "Use this under the License, freely.")], "licence string, text string")
     docs = frame(spark, [(1, "Copyright 2020 Someone\nUSE this, under the licence\nfreely", "en", "web"), (2, "Code\nuse this under the license freely!", "en", "web"), (3, "use this under the license", "en", "web")])
