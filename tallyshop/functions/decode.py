@@ -47,23 +47,33 @@ def _in_int32(col: Column) -> Column:
     return col.between(F.lit(INT32_MIN), F.lit(INT32_MAX))
 
 
+def _fields_and_text(kind: T.DataType) -> T.StructType:
+    """All message fields read as one type, and the text of a value that can't be read."""
+    return T.StructType([*(T.StructField(name, kind) for name, _ in MESSAGE_FIELDS), T.StructField("_corrupt_record", T.StringType())])
+
+
 # ---------------------------------------------------------------- strict
 
+_STRICT_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
+
 
 def strict_columns(value: Column, product_id_32bit: bool = False) -> tuple[dict[str, Column], Column]:
     """Typed fields and a validity flag for the strict decoder.
 
-    The value is parsed once into a VARIANT. A field is valid when its JSON kind
-    is right: integers are stored as BIGINT in a variant, while 3.0 becomes a
+    The value is parsed once, each known field into a VARIANT; unknown fields are
+    skipped, however often they occur. A field is valid when its JSON kind is
+    right: integers are stored as BIGINT in a variant, while 3.0 becomes a
     DECIMAL, 3e0 a DOUBLE and numbers beyond 64 bits a wide DECIMAL, so
     ``schema_of_variant`` tells them apart. Single quotes, truncation, empty
     and blank text fail to parse; arrays, scalars and ``null`` have no fields.
     """
-    v = F.try_parse_json(value)
+    parsed = F.from_json(value, _fields_and_text(T.VariantType()), _STRICT_OPTIONS)
     fields: dict[str, Column] = {}
-    checks: list[Column] = [single_object(value)]
+    checks: list[Column] = [single_object(value), parsed["_corrupt_record"].isNull()]
     for name, kind in MESSAGE_FIELDS:
-        sub = F.try_variant_get(v, f"$.{name}", "variant")
+        sub = parsed[name]
         json_kind = F.schema_of_variant(sub)
         if kind == "string":
             fields[name] = F.try_variant_get(sub, "$", "string")
@@ -93,11 +103,6 @@ def decode_strict(messages: DataFrame, value_col: str = "value", keep=("topic",
 
 # ---------------------------------------------------------------- lenient
 
-_LENIENT_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name, _ in MESSAGE_FIELDS]
-    + [T.StructField("_corrupt_record", T.StringType())]
-)
-
 
 def lenient_columns(value: Column) -> tuple[dict[str, Column], Column]:
     """Typed fields and a "decodes" flag for the lenient decoder.
@@ -109,7 +114,7 @@ def lenient_columns(value: Column) -> tuple[dict[str, Column], Column]:
     """
     parsed = F.from_json(
         value,
-        _LENIENT_SCHEMA,
+        _fields_and_text(T.StringType()),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "true"},
     )
     ok = (

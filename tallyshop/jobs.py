@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tallyshop.functions.decode import decode_lenient as _decode_lenient
 from tallyshop.functions.decode import decode_strict as _decode_strict
 from tallyshop.functions.encode import encode_events
-from tallyshop.operators import archive_checks, reports, rollups, topic, views
-from tallyshop.plans import batch_views, compaction
+from tallyshop.operators import archive_checks, reports, rollups, serving, topic, views
+from tallyshop.plans import archive_repair, batch_views, compaction
 from tallyshop.schema import VIEW_KEYS
 from tallyshop.session import fresh_dir
 from tallyshop.sources import archive, catalog, viewstore
@@ -23,7 +23,6 @@ from tallyshop.sources.locations import parse_location_lines
 from tallyshop.sources.tables import read_table, table_path
 from tallyshop.sources.topic import publish_events, read_event_stream
 from tallyshop.streaming import ingest, monitor, rollups as stream_rollups, running
-from tallyshop.streaming.common import upsert_log_reader
 
 AVAILABLE_NOW = {"availableNow": True}
 VIEW_COLUMNS = ["view", *VIEW_KEYS, "count"]
@@ -208,6 +207,48 @@ def archive_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_checks.archive_partition_counts(_raw(spark, tables_dir))
 
 
+def top_products_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored month and department, the ten products with the largest purchased quantity."""
+    return reports.top_products_per_department(_raw(spark, tables_dir))
+
+
+def channel_conversion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored month, ad channel and device: events of each action, and purchases per product click."""
+    return reports.channel_conversion(_raw(spark, tables_dir))
+
+
+def repair_raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the archive anew with its known faults mended, and read it back."""
+    codes = parse_location_lines(read_table(spark, tables_dir, "location_lines"))
+    return archive_repair.repair_archive(spark, table_path(tables_dir, "raw_events"), codes, fresh_dir(spark, "archive-repaired"))
+
+
+# ------------------------------------------------------------ archive and topic together
+
+
+def _week_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.scan_raw_events(spark, table_path(tables_dir, "week_archive"))
+
+
+def serve_merged_views(spark: SparkSession, tables_dir: str, cut=(2018, 1, 2, 12)) -> DataFrame:
+    """All nine views from the week's archive before the cut hour (default 2018-01-02 12h) and its topic after it."""
+    facts = topic.distinct_records(topic.hourly_facts(read_table(spark, tables_dir, "week_messages")))
+    return serving.merged_views(_week_archive(spark, tables_dir), facts, cut)
+
+
+def topic_archive_hourly_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event hour, what the week's topic and its archive hold, and the quantity that the archive lacks."""
+    return topic.hourly_gap(read_table(spark, tables_dir, "week_messages"), _week_archive(spark, tables_dir))
+
+
+def backfill_archive_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the topic records that the week's archive missed to a copy of it, and read the copy back."""
+    path = fresh_dir(spark, "archive-backfilled")
+    archive.write_raw_events(_week_archive(spark, tables_dir), path)
+    archive_repair.backfill_archive(spark, path, read_table(spark, tables_dir, "week_messages"))
+    return archive.scan_raw_events(spark, path)
+
+
 # ------------------------------------------------------------ topic, in batch
 
 
@@ -246,7 +287,7 @@ def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = topic.distinct_records(
         topic.hourly_facts(_messages(spark, tables_dir), keep=("topic", "kafka_partition", "kafka_offset", "arrival_ts"))
     )
-    return topic.running_totals(facts).select(
+    return topic.running_totals(facts.checkpoint()).select(
         "topic", "kafka_partition", "kafka_offset", "year", "month", "day", "hour", "location", "count"
     )
 
@@ -417,6 +458,19 @@ def register_view_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def permanent_view_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declare the archive and the stored views for all sessions, compact the views, and sum up what a new session reads."""
+    names = catalog.declare_permanent_tables(spark, table_path(tables_dir, "raw_events"), table_path(tables_dir, "view_writes"))
+    store = fresh_dir(spark, "views-compacted")
+    compaction.compact_view_store(spark, _writes(spark, tables_dir), store)
+    catalog.switch_view_store(spark, store)
+    later = spark.newSession()
+    measure = lambda name: "quantity" if name == "raw_events" else "count"
+    return later.sql(" UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count, sum({measure(name)}) AS total FROM {name}" for name in names
+    ))
+
+
 def view_grain_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys and total per stored view, to check that the grains add up."""
     return views.view_grain_totals(_writes(spark, tables_dir))

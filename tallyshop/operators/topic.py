@@ -101,6 +101,28 @@ def late_arrival_per_hour(records: DataFrame) -> DataFrame:
     )
 
 
+def hourly_gap(records: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per event hour, what the topic's accepted records and the archive's rows hold, and the difference.
+
+    Both sides are summed by hour first; the few hours are then brought together
+    by one grouping, in which a null hour matches a null hour.
+    """
+    fields, ok = lenient_columns(F.col("value"))
+    parts = calendar_parts(epoch_millis_to_timestamp(fields["timestamp"]), "UTC")
+    hour = HOURLY_KEYS[:4]
+    accepted = ok & reject_reason().isNull()
+    facts = distinct_records(project_where(
+        records, [*[F.col(k) for k in RECORD_KEY], *[parts[p].alias(p) for p in hour], fields["quantity"].alias("quantity")], accepted
+    ))
+    sums = lambda rows, name: rows.groupBy(*hour).agg(F.count("*").alias(f"{name}s"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"))
+    topic, archive = sums(facts, "record"), sums(raw, "row")
+    both = topic.select(*hour, "records", F.col("quantity").alias("topic"), F.lit(0).alias("rows"), F.lit(0).alias("archive")).union(
+        archive.select(*hour, F.lit(0), F.lit(0), "rows", "quantity")
+    )
+    totals = [F.sum(c).alias(n) for c, n in (("records", "topic_records"), ("topic", "topic_quantity"), ("rows", "archive_rows"), ("archive", "archive_quantity"))]
+    return both.groupBy(*hour).agg(*totals).withColumn("missing_quantity", F.col("topic_quantity") - F.col("archive_quantity"))
+
+
 def running_totals(facts: DataFrame, order=ARRIVAL_ORDER, bucket_seconds: int = 60) -> DataFrame:
     """Per fact, its (year, month, day, hour, location) total so far in arrival order.
 
@@ -109,26 +131,29 @@ def running_totals(facts: DataFrame, order=ARRIVAL_ORDER, bucket_seconds: int =
     (1) each (key, bucket) is summed; (2) a window over those small sums gives
     the total of all earlier buckets; (3) a window inside each (key, bucket)
     adds the running sum within the bucket. Steps 2 and 3 partition by the
-    same columns as the join, so the big side is shuffled once.
+    same columns as the join, so the big side is shuffled once. The facts are
+    read twice, so pass stored ones. Facts whose time has no calendar parts form
+    a group of their own per location.
     """
+    slot = F.unix_date(F.make_date("year", "month", "day")).cast("long") * 24 + F.col("hour")
+    keys = ["_slot", "location"]
     bucket = F.floor(F.unix_micros(F.col(order[0])) / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    tagged = facts.withColumn("_bucket", bucket)
-    bucket_sums = tagged.groupBy(*HOURLY_KEYS, "_bucket").agg(F.sum("count").alias("_bucket_sum"))
+    tagged = facts.withColumns({"_bucket": bucket, "_slot": F.coalesce(slot, F.lit(-(2**63)))})
+    bucket_sums = tagged.groupBy(*keys, "_bucket").agg(F.sum("count").alias("_bucket_sum"))
     before = (
         bucket_sums.withColumn(
             "_before",
             F.coalesce(
                 F.sum("_bucket_sum").over(
-                    Window.partitionBy(*HOURLY_KEYS).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+                    Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
                 ),
                 F.lit(0),
             ),
         ).drop("_bucket_sum")
     )
-    # Valid facts never have a null key, so a plain equi-join is exact.
-    joined = tagged.join(before, on=[*HOURLY_KEYS, "_bucket"])
-    within = Window.partitionBy(*HOURLY_KEYS, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return joined.withColumn("count", (F.col("_before") + F.sum("count").over(within)).cast("long")).drop("_bucket", "_before")
+    joined = tagged.join(before, on=[*keys, "_bucket"])
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return joined.withColumn("count", (F.col("_before") + F.sum("count").over(within)).cast("long")).drop("_bucket", "_before", "_slot")
 
 
 def tokens(records: DataFrame) -> DataFrame:

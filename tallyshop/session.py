@@ -44,8 +44,3 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, on whatever file system it lives."""
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(p))

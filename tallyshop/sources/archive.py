@@ -37,6 +37,11 @@ def tuple_below(cols: list[str], values: tuple) -> Column:
     return (c < F.lit(v)) | ((c == F.lit(v)) & tuple_below(cols[1:], values[1:]))
 
 
+def before_hour(end: tuple[int, int, int, int]) -> Column:
+    """Stored (year, month, day, hour) before ``end``; prunes like ``hour_range``."""
+    return (F.col("year") <= end[0]) & tuple_below(ARCHIVE_PARTITION, end)
+
+
 def hour_range(start: tuple[int, int, int, int], end: tuple[int, int, int, int]) -> Column:
     """Stored (year, month, day, hour) in ``[start, end)``.
 
@@ -55,17 +60,16 @@ def scan_hour_range(spark: SparkSession, path: str, start, end) -> DataFrame:
     return scan_raw_events(spark, path).filter(hour_range(tuple(start), tuple(end)))
 
 
-def write_raw_events(raw: DataFrame, path: str, mode: str = "append", files_per_hour: int = 4) -> None:
+def write_raw_events(raw: DataFrame, path: str, mode: str = "append") -> None:
     """Write archive rows into their hour partitions.
 
-    Rows are hash-partitioned on the hour plus a small salt, so an hour gets
-    at most ``files_per_hour`` files per write (not one per task), and a hot
-    hour is still written by several tasks.
+    Rows are brought together by hour. Adaptive execution then sizes the write
+    tasks from the shuffled data (``spark.sql.adaptive.advisoryPartitionSizeInBytes``):
+    it splits a hot hour over several tasks and gives small hours to one.
     """
-    salt = F.pmod(F.xxhash64("event_id"), F.lit(files_per_hour))
     (
         raw.select(*RAW_COLUMNS)
-        .repartition(*ARCHIVE_PARTITION, salt)
+        .hint("rebalance", *ARCHIVE_PARTITION)
         .write.mode(mode)
         .partitionBy(*ARCHIVE_PARTITION)
         .parquet(path)

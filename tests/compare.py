@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["raw_events", "event_messages", "view_writes", "location_lines", "departments"]
+TABLES = ["raw_events", "event_messages", "view_writes", "location_lines", "departments", "week_messages", "week_archive"]
 
 
 def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:

@@ -33,6 +33,7 @@ _DROP = object()
 CASES = [
     ("sample", _with(), True, True),
     ("unknown field", _with(extra="x"), True, True),
+    ("repeated unknown field", _with(extra="x")[:-1] + ',"extra":1}', True, True),
     ("quantity missing", _with(quantity=_DROP), False, True),
     ("quantity null", _with(quantity=None), False, True),
     ("os missing", _with(os=_DROP), False, True),

@@ -16,7 +16,7 @@ STREAMING_OR_WRITING = {
     "speed_view_update_log", "stream_running_totals", "monitor_batch_counts", "stream_word_count", "stream_preview",
     "rebuild_hourly_batch_view", "rebuild_batch_views", "rebuild_all_grain_views", "refresh_hourly_view_range",
     "compact_archive_partitions", "republish_archive_events", "add_to_counter_view", "upsert_speed_view",
-    "compact_views",
+    "compact_views", "repair_raw_archive", "backfill_archive_from_topic", "permanent_view_tables",
 }
 BATCH_JOBS = sorted(
     n for n, f in inspect.getmembers(jobs, inspect.isfunction)
