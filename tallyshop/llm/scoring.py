@@ -32,12 +32,15 @@ _END = np.uint64(0)  # the key of the end that closes every text
 
 
 def _squeeze(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+    """Compressed values, all first bytes before all second ones and so on: like bytes stand together."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unsqueeze(data: bytes, kind: str, size: int) -> np.ndarray:
-    raw = pa.decompress(data, size * np.dtype(kind).itemsize, codec="zstd", asbytes=True)
-    return np.frombuffer(raw, dtype=kind)
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
 
 
 def train_model(docs: DataFrame) -> np.ndarray:
@@ -80,7 +83,7 @@ def _packed(held: list[tuple], ranges: int, name: str) -> pa.RecordBatch:
     counts = np.bincount(index, train, minlength=len(distinct)).astype(np.uint32)
     cuts = np.searchsorted(distinct, np.array([(r << 64) // ranges for r in range(1, ranges)], dtype=np.uint64))
     asked = [
-        {"range": r, "keys": k.tobytes(), "counts": c.tobytes()}
+        {"range": r, "n": len(k), "keys": _squeeze(np.diff(k, prepend=np.uint64(0))), "counts": _squeeze(c)}
         for r, (k, c) in enumerate(zip(np.split(distinct, cuts), np.split(counts, cuts), strict=True)) if len(k)
     ]
     row = {
@@ -95,12 +98,12 @@ _PACK = pa.schema(
     [
         ("pack", pa.string()), ("ids", pa.list_(pa.int64())), ("trained", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int32())),
         ("words", pa.binary()), ("spelled", pa.binary()),
-        ("asked", pa.list_(pa.struct([("range", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))),
+        ("asked", pa.list_(pa.struct([("range", pa.int32()), ("n", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))),
     ]
 )
 _PACK_DDL = (
     "pack string, ids array<long>, trained array<boolean>, sizes array<int>, words binary, spelled binary, "
-    "asked array<struct<range int, keys binary, counts binary>>"
+    "asked array<struct<range int, n int, keys binary, counts binary>>"
 )
 
 
@@ -141,8 +144,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             yield _packed(held, ranges, uuid4().hex)
 
     def answered(asked: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k.as_py(), np.uint64) for k in asked.column("keys")]
-        counts = [np.frombuffer(c.as_py(), np.uint32) for c in asked.column("counts")]
+        sizes = asked.column("n").to_pylist()
+        # Sorted keys travel as their differences.
+        keys = [np.cumsum(_unsqueeze(k.as_py(), "u8", n), dtype=np.uint64) for k, n in zip(asked.column("keys"), sizes, strict=True)]
+        counts = [_unsqueeze(c.as_py(), "u4", n) for c, n in zip(asked.column("counts"), sizes, strict=True)]
         distinct, index = np.unique(np.concatenate(keys), return_inverse=True)
         sums = np.bincount(index, np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
         own = [part.tobytes() for part in np.split(sums[index], np.cumsum([len(k) for k in keys])[:-1])]
