@@ -40,6 +40,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``fresh_dir`` named in the same run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, on whatever file system it lives."""
     p, fs = _hadoop_path(spark, path)
