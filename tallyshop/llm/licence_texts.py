@@ -1,4 +1,15 @@
-"""Well-known licence texts and notices, and spellings that mean the same in them."""
+"""Well-known licence texts and notices, and spellings that mean the same in them.
+
+Short licences stand here; long ones are files of the folder ``licences_full``,
+named for the licence.
+"""
+
+from __future__ import annotations
+
+from importlib.resources import files
+
+#: Begins what long licences add after their terms: how to apply them. Many copies leave it out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 #: Spelling variants, each with the form it is compared as.
 EQUIVALENT_WORDS = {
@@ -42,9 +53,7 @@ _NO_WARRANTY = (
     "USE OR PERFORMANCE OF THIS SOFTWARE."
 )
 
-_MIT = """MIT License
-
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
 persons to whom the Software is furnished to do so, subject to the following conditions:
@@ -57,10 +66,45 @@ WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEM
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
-#: (SPDX name, text) of whole licences and of the one-line notices that stand for them.
-KNOWN_LICENCES = (
+_BSD_TERMS = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.",
+)
+
+_BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _bsd(clauses: int, numbered: bool) -> str:
+    terms = [f"{n}. {term}" if numbered else f"* {term}" for n, term in enumerate(_BSD_TERMS[:clauses], 1)]
+    opening = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:"
+    )
+    return "\n\n".join([opening, *terms, _BSD_WARRANTY])
+
+
+#: Titles that copies of a short licence carry, besides none.
+_TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License", "BSD License"),
+    "ISC": ("ISC License", "The ISC License"),
+}
+
+#: (SPDX name, text) of short licences and of the one-line notices that stand for licences.
+_SHORT_LICENCES = (
     ("MIT", _MIT),
-    ("MIT", _MIT.removeprefix("MIT License")),
+    *((f"BSD-{clauses}-Clause", _bsd(clauses, numbered)) for clauses in (2, 3) for numbered in (True, False)),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
@@ -81,3 +125,14 @@ KNOWN_LICENCES = (
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
     ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
 )
+
+
+def known_licences() -> list[tuple[str, str]]:
+    """(SPDX name, text) of every known licence and notice, in each form that copies usually have."""
+    texts = list(_SHORT_LICENCES)
+    texts += [(name, f"{title}\n\n{text}") for name, text in _SHORT_LICENCES if "\n" in text or len(text) > 200 for title in _TITLES.get(name, ())]
+    for file in files(__package__).joinpath("licences_full").iterdir():
+        text = file.read_text("utf-8")
+        terms, end, applying = text.partition(END_OF_TERMS)
+        texts += [(file.name.removesuffix(".txt"), form) for form in {text, terms + end, terms} if form]
+    return texts

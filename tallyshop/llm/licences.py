@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshop.llm.licence_texts import EQUIVALENT_WORDS, KNOWN_LICENCES
+from tallyshop.llm.licence_texts import EQUIVALENT_WORDS, known_licences
 from tallyshop.llm.words import PUNCTUATION, running_sums, slices, span_keys, text_of, words_of
 from tallyshop.sources.tables import read_table
 
@@ -27,11 +27,21 @@ def _word_keys(words: list[str]) -> np.ndarray:
 _FROM = _word_keys(list(EQUIVALENT_WORDS))
 _TO = _word_keys(list(EQUIVALENT_WORDS.values()))[np.argsort(_FROM)]
 _FROM = np.sort(_FROM)
-_COPYRIGHT, _C, _SIGN = _word_keys(["copyright", "c", "©"])
+
+#: A line that names the holder of the rights: a sign, or "copyright" with a sign, a year or a name after it. Wrapped
+#: licence terms also have lines that begin with "copyright notice" or "COPYRIGHT HOLDERS"; those are no notices.
+NOTICE_LINE = (
+    r"(?dm)^[\h#*/;%!.<>{}-]*+(?:"
+    r"©|(?i:\(c\))\h*+[12]\d{3}"
+    r"|(?i:copyright)[\h:,]*+(?:©|(?i:\(c\))|[\[<{(]?(?:[12]\d{3}|(?i:year|yyyy|date)))"
+    r"|Copyright\h++(?:by\h++)?(?!Holder|Owner|Notice|Licen|Law|Act\b|Statement)\p{Lu}"
+    r"|(?i:all\h++rights\h++reserved)[\h.\r]*+$"
+    r").*$"
+)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, digest, whole) of each text and each of its lines; copyright lines and blank ones have none."""
+    """(doc_id, digest, whole) of each text and each of its lines; blank ones have none."""
     for part in slices(batches):
         text = text_of(part.column("text"))
         words = words_of(text, PUNCTUATION)
@@ -39,11 +49,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.where(np.take(_FROM, at, mode="clip") == words.keys, np.take(_TO, at, mode="clip"), words.keys)
         breaks = np.union1d(np.flatnonzero(text.data == 10), text.starts)
         line = np.searchsorted(breaks, words.begins, side="right")
-        opening = np.flatnonzero(np.diff(line, prepend=-1))
-        bracketed = text.data[np.maximum(words.begins[opening] - 1, 0)] == ord("(")
-        notice = np.isin(keys[opening], [_COPYRIGHT, _SIGN]) | ((keys[opening] == _C) & bracketed)
-        stays = ~np.repeat(notice, np.diff(np.append(opening, len(keys))))
-        keys, line, rows = keys[stays], line[stays], words.rows[stays]
+        rows = words.rows
         sums, inverse = running_sums(keys)
         ids, digests, whole = [], [], []
         for groups, is_whole in ((rows, True), (line, False)):
@@ -66,13 +72,14 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     schema = "doc_id long, digest long, whole boolean"
     texts = known.select(F.monotonically_increasing_id().alias("doc_id"), "licence", "text")
-    digests = texts.select("doc_id", "text").mapInArrow(_digests, schema).where("whole").join(texts, "doc_id")
+    unsigned = F.regexp_replace("text", NOTICE_LINE, "").alias("text")
+    digests = texts.select("doc_id", unsigned).mapInArrow(_digests, schema).where("whole").join(texts, "doc_id")
     digests = digests.groupBy("digest").agg(F.min("licence").alias("licence"))
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_digests, schema).join(digests, "digest")
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), unsigned).mapInArrow(_digests, schema).join(digests, "digest")
     return found.groupBy("doc_id", "licence").agg(F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("lines"))
 
 
 def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that are, or quote on a line of their own, a well-known licence or licence notice."""
-    known = spark.createDataFrame(list(KNOWN_LICENCES), "licence string, text string")
+    known = spark.createDataFrame(known_licences(), "licence string, text string")
     return find_licences(read_table(spark, tables_dir, "documents"), known)

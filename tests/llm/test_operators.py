@@ -1,12 +1,13 @@
 """Corpus operators against brute force and on odd rows; all texts are made up for the tests."""
 
 import random
+import textwrap
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyshop.llm import decontamination, fingerprints, licences, lines, neardup, passages, quality, scoring, source_mixing, toxicity
+from tallyshop.llm import decontamination, fingerprints, licence_texts, licences, lines, neardup, passages, quality, scoring, source_mixing, toxicity
 from tallyshop.llm.common import components, successors
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, words long, id long"
@@ -141,6 +142,28 @@ def test_licences_ignore_case_punctuation_spelling_and_copyright_lines(spark):
     assert sorted((r.doc_id, r.whole_text, r.lines) for r in licences.find_licences(docs, known).collect()) == [(1, True, 0), (2, False, 1)]
 
 
+def test_whole_licence_files_are_known_in_any_wrapping(spark):
+    short = dict(reversed([known for known in licence_texts.known_licences() if known[0] in ("MIT", "BSD-2-Clause", "BSD-3-Clause") and len(known[1]) > 200]))
+    full = {name: body for name, body in licence_texts.known_licences() if licence_texts.END_OF_TERMS in body or name == "MPL-2.0" and len(body) > 200}
+    assert set(full) >= {"Apache-2.0", "GPL-2.0", "GPL-3.0", "MPL-2.0"}
+    notice = "Copyright (c) 2019-2021 Some Holder\nAll rights reserved.\n\n"
+    rows = [(name, notice + "\n\n".join(textwrap.fill(part, width) for part in body.split("\n\n"))) for name, body in short.items() for width in (60, 72, 79, 100)]
+    rows += [(name, body.replace("\n", "\r\n")) for name, body in full.items()]
+    docs = frame(spark, [(i, body, "en", "code") for i, (_, body) in enumerate(rows)])
+    known = spark.createDataFrame(licence_texts.known_licences(), "licence string, text string")
+    found = {(r.doc_id, r.licence) for r in licences.find_licences(docs, known).collect() if r.whole_text}
+    assert found == {(i, name) for i, (name, _) in enumerate(rows)}
+
+
+@pytest.mark.parametrize("line, is_notice", [
+    ("Copyright Jane Roe", True), ("# (C) 2020 Roe", True), ("© Roe", True), ("COPYRIGHT 2020 ROE", True), ("Copyright [yyyy] [name]", True),
+    ("COPYRIGHT HOLDERS BE LIABLE", False), ("copyright notice and this", False), ("(c) You must retain", False), ("Copyright Holder under", False),
+])
+def test_only_lines_that_name_a_holder_are_notices(spark, line, is_notice):
+    left = spark.range(1).select(F.regexp_replace(F.lit(f"one\n{line}\ntwo"), licences.NOTICE_LINE, "").alias("left")).first().left
+    assert left == ("one\n\ntwo" if is_notice else f"one\n{line}\ntwo")
+
+
 def test_shared_passages_are_found_and_others_are_not(spark):
     passage, other = text(800, 60), text(801, 45)
     docs = frame(spark, [(i, f"{text(810 + i)} {passage if i < 3 else other} {text(820 + i)}", "en", "web") for i in range(6)])
