@@ -303,10 +303,7 @@ def late_arrival_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the topic as a stream (to the end of what is available) and read the archive back."""
     root = fresh_dir(spark, "ingest")
-    queries = ingest.ingest_raw(_topic_stream(spark, tables_dir), f"{root}/archive", f"{root}/rejects",
-                                f"{root}/checkpoints", trigger=AVAILABLE_NOW)
-    for q in queries:
-        stream_rollups.run_to_end(q)
+    ingest.resume_ingest(_topic_stream(spark, tables_dir), f"{root}/archive", f"{root}/rejects", f"{root}/checkpoint")
     return archive.scan_raw_events(spark, f"{root}/archive")
 
 
@@ -347,20 +344,13 @@ def speed_view_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per valid topic record, its hour and location's running total, from a stream with keyed state."""
+    """Per valid topic record, its hour and location's running total, from a stream."""
     root = fresh_dir(spark, "running-totals")
     facts = stream_rollups.fact_stream(_topic_stream(spark, tables_dir),
                                        keep=("topic", "kafka_partition", "kafka_offset", "arrival_ts"))
-    q = (
-        running.stream_running_totals(facts)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .option("path", f"{root}/out")
-        .trigger(availableNow=True)
-        .start()
-    )
+    q = running.stream_running_totals(facts, f"{root}/out", f"{root}/totals", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
     stream_rollups.run_to_end(q)
-    return spark.read.schema(running.RUNNING_SCHEMA).parquet(f"{root}/out")
+    return running.read_running_totals(spark, f"{root}/out")
 
 
 def monitor_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

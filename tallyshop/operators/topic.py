@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshop.functions.decode import lenient_columns, strict_columns
@@ -123,7 +123,15 @@ def hourly_gap(records: DataFrame, raw: DataFrame) -> DataFrame:
     return both.groupBy(*hour).agg(*totals).withColumn("missing_quantity", F.col("topic_quantity") - F.col("archive_quantity"))
 
 
-def running_totals(facts: DataFrame, order=ARRIVAL_ORDER, bucket_seconds: int = 60) -> DataFrame:
+def _hour_slot() -> Column:
+    """The event hour as one number; one of its own where the time has no calendar parts."""
+    slot = F.unix_date(F.make_date("year", "month", "day")).cast("long") * 24 + F.col("hour")
+    return F.coalesce(slot, F.lit(-(2**63)))
+
+
+def running_totals(
+    facts: DataFrame, order=ARRIVAL_ORDER, bucket_seconds: float = 60, carried: DataFrame | None = None
+) -> DataFrame:
     """Per fact, its (year, month, day, hour, location) total so far in arrival order.
 
     A single hot key can hold a large share of all rows, so the prefix sum is
@@ -133,13 +141,16 @@ def running_totals(facts: DataFrame, order=ARRIVAL_ORDER, bucket_seconds: int =
     adds the running sum within the bucket. Steps 2 and 3 partition by the
     same columns as the join, so the big side is shuffled once. The facts are
     read twice, so pass stored ones. Facts whose time has no calendar parts form
-    a group of their own per location.
+    a group of their own per location. ``carried`` may hold each key's total of all
+    earlier facts (``HOURLY_KEYS`` and ``count``); it counts as a bucket before the first.
     """
-    slot = F.unix_date(F.make_date("year", "month", "day")).cast("long") * 24 + F.col("hour")
     keys = ["_slot", "location"]
-    bucket = F.floor(F.unix_micros(F.col(order[0])) / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    tagged = facts.withColumns({"_bucket": bucket, "_slot": F.coalesce(slot, F.lit(-(2**63)))})
+    bucket = F.floor(F.unix_micros(F.col(order[0])) / F.lit(int(bucket_seconds * 1_000_000))).cast("long")
+    tagged = facts.withColumns({"_bucket": bucket, "_slot": _hour_slot()})
     bucket_sums = tagged.groupBy(*keys, "_bucket").agg(F.sum("count").alias("_bucket_sum"))
+    if carried is not None:
+        earlier = carried.select(_hour_slot().alias("_slot"), "location", F.lit(-(2**63)).alias("_bucket"), F.col("count").alias("_bucket_sum"))
+        bucket_sums = bucket_sums.unionByName(earlier)
     before = (
         bucket_sums.withColumn(
             "_before",

@@ -41,7 +41,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def remove_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder that ``fresh_dir`` named in the same run."""
+    """Delete a folder that the caller made in the same run."""
     p, fs = _hadoop_path(spark, path)
     fs.delete(p, True)
 
@@ -50,3 +50,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, on whatever file system it lives."""
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on whatever file system it lives."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +13,11 @@ from tallyshop.functions.ids import uuid_from
 from tallyshop.functions.rows import project_where
 from tallyshop.functions.time import calendar_parts, epoch_millis_to_timestamp
 from tallyshop.operators.topic import reject_reason
-from tallyshop.schema import ARCHIVE_PARTITION, MESSAGE_FIELDS, RAW_COLUMNS, WIRE_TO_ARCHIVE
+from tallyshop.schema import ARCHIVE_PARTITION, MESSAGE_FIELDS, RAW_COLUMNS, RECORD_KEY, WIRE_TO_ARCHIVE
+from tallyshop.session import path_exists
+from tallyshop.sources.archive import hour_range, scan_raw_events
 from tallyshop.sources.topic import distinct_stream_records
-from tallyshop.streaming.common import with_trigger
+from tallyshop.streaming.common import run_to_end, with_trigger
 
 
 def raw_event_columns() -> list:
@@ -38,53 +42,75 @@ def to_raw_events(records: DataFrame) -> DataFrame:
     return project_where(records, raw_event_columns(), reject_reason().isNull())
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """Records the archive refuses, with their payload and reason."""
+def decoded_records(records: DataFrame) -> DataFrame:
+    """Every record decoded once: archive columns, its place in the topic, and the verdict.
+
+    Only refused records keep their payload, so that later steps move narrow rows.
+    """
     reason = reject_reason()
-    cols = [F.col(c) for c in ("topic", "kafka_partition", "kafka_offset", "arrival_ts", "value")]
-    return project_where(records, [*cols, reason.alias("reject_reason")], reason.isNotNull())
+    return records.select(
+        *raw_event_columns(),
+        *RECORD_KEY,
+        "arrival_ts",
+        F.when(reason.isNotNull(), F.col("value")).alias("value"),
+        reason.alias("reject_reason"),
+    )
+
+
+def not_archived(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """The archive rows whose ``event_id`` the archive doesn't hold; reads only the hours that the rows fall in."""
+    hour = F.when(F.col("year").isNotNull(), F.struct(*ARCHIVE_PARTITION))
+    first, last = rows.agg(F.min(hour), F.max(hour)).first()
+    reached = F.col("year").isNull()
+    if first is not None:
+        reached = reached | hour_range(tuple(first), (*last[:3], last[3] + 1))
+    return rows.join(raw.where(reached).select("event_id"), "event_id", "left_anti").select(*RAW_COLUMNS)
 
 
 def ingest_raw(
     records: DataFrame,
     archive_path: str,
     rejects_path: str,
-    checkpoint_root: str,
+    checkpoint: str,
     trigger: dict | None = None,
     may_repeat: bool = True,
-) -> list[StreamingQuery]:
-    """Start the archive and reject sinks; returns both queries.
+    after_archive: Callable[[int], None] | None = None,
+) -> StreamingQuery:
+    """Archive accepted records and store refused ones, from one read and one decoding of the topic.
 
-    Each is a Parquet file sink with its own checkpoint, which commits a batch's
-    files and its offsets together: after a restart nothing is lost and nothing
-    is written twice.
+    A batch that a stop cut short runs again when the stream restarts. So a run's
+    first batch leaves out what is already stored: ``event_id`` follows from a
+    record's place in the topic. All later batches are appended without a look at
+    the archive. ``after_archive`` is called with the batch id between the two writes.
     """
-    distinct = distinct_stream_records(records, may_repeat)
-    # Most records of a micro-batch share the current hour. Rows are written
-    # by the tasks that decoded them, with no extra shuffle, so every task
-    # shares that hot hour; the small files this leaves per hour are merged
-    # later by archive compaction.
-    archive = to_raw_events(distinct)
-    rejects = rejected_records(distinct)
-    q_archive = with_trigger(
-        archive.writeStream.format("parquet")
-        .partitionBy(*ARCHIVE_PARTITION)
-        .option("checkpointLocation", f"{checkpoint_root}/archive")
-        .option("path", archive_path),
-        trigger,
-    ).start()
-    q_rejects = with_trigger(
-        rejects.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint_root}/rejects")
-        .option("path", rejects_path),
-        trigger,
-    ).start()
-    return [q_archive, q_rejects]
-
-
-def resume_ingest(records: DataFrame, archive_path: str, rejects_path: str, checkpoint_root: str, **kwargs) -> None:
-    """Restart archiving on its checkpoints, catch up on everything unread, then stop."""
-    for q in ingest_raw(records, archive_path, rejects_path, checkpoint_root, trigger={"availableNow": True}, **kwargs):
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    spark = records.sparkSession
+    checked = set()
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Held, so that neither the decoding nor the deduplication runs for each output.
+        held = batch.persist()
+        accepted = held.where("reject_reason IS NULL").select(*RAW_COLUMNS)
+        refused = held.where("reject_reason IS NOT NULL").select(*RECORD_KEY, "arrival_ts", "value", "reject_reason")
+        if not checked:
+            if path_exists(spark, archive_path):
+                accepted = not_archived(accepted, scan_raw_events(batch.sparkSession, archive_path))
+            if path_exists(spark, rejects_path):
+                known = batch.sparkSession.read.schema(refused.schema).parquet(rejects_path).select(*RECORD_KEY)
+                refused = refused.join(known, RECORD_KEY, "left_anti")
+        # Most records of a micro-batch share the current hour. Rows are written
+        # by the tasks that hold them, so every task shares that hot hour; the small
+        # files this leaves per hour are merged later by archive compaction.
+        accepted.write.mode("append").partitionBy(*ARCHIVE_PARTITION).parquet(archive_path)
+        if after_archive is not None:
+            after_archive(batch_id)
+        refused.write.mode("append").parquet(rejects_path)
+        checked.add(batch_id)
+        held.unpersist()
+
+    distinct = distinct_stream_records(decoded_records(records), may_repeat)
+    return with_trigger(distinct.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint), trigger).start()
+
+
+def resume_ingest(records: DataFrame, archive_path: str, rejects_path: str, checkpoint: str, **kwargs) -> None:
+    """Restart archiving on its checkpoint, catch up on everything unread, then stop."""
+    run_to_end(ingest_raw(records, archive_path, rejects_path, checkpoint, trigger={"availableNow": True}, **kwargs))
