@@ -3,8 +3,8 @@
 Benchmark passages become TF-IDF vectors with word statistics of the whole
 corpus. A randomised SVD, whose products with the passage matrix run as Spark
 jobs, gives the latent space of their words. Every document is cut into
-overlapping windows; those whose latent vectors have a high cosine with a passage
-are candidates. A candidate counts as a leak if the longest common subsequence of
+overlapping windows; those whose latent vectors have a high cosine with a passage,
+or with a stretch of a long one, are candidates. A candidate counts as a leak if the longest common subsequence of
 words covers enough of the passage, or somewhat less of it and all of its answer,
 the words after its last sentence break.
 """
@@ -28,6 +28,8 @@ OVERSAMPLING = 16
 POWER_STEPS = 2
 STEP_WORDS = 16
 STEPS_PER_WINDOW = 3
+WINDOW_WORDS = STEP_WORDS * STEPS_PER_WINDOW
+STEPS_AT_ONCE = 4096  # bounds the memory for a very long text
 MIN_COSINE = 0.3
 MIN_COMMON = 0.75
 MIN_COMMON_WITH_ANSWER = 0.6
@@ -57,6 +59,13 @@ def _weights_of(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.take(weights, (keys >> np.uint64(64 - BUCKET_BITS)).astype(np.int64))
 
 
+def stretches(n_words: int) -> list[tuple[int, int]]:
+    """Bounds of what a passage is searched by: all of it, or stretches of a window's length if it is much longer than one."""
+    if n_words <= WINDOW_WORDS * 3 // 2:
+        return [(0, n_words)]
+    return [(min(begin, n_words - WINDOW_WORDS), min(begin + WINDOW_WORDS, n_words)) for begin in range(0, n_words, WINDOW_WORDS)]
+
+
 def latent_words(passages: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
     """Orthonormal directions (word, direction) that hold most of the passages' TF-IDF vectors.
 
@@ -74,20 +83,26 @@ def latent_words(passages: DataFrame, vocabulary: np.ndarray, weights: np.ndarra
                 words = words_of(text_of(part.column("text")))
                 at, value = np.searchsorted(vocabulary, words.keys), _weights_of(words.keys, weights)
                 for i in range(part.num_rows):
-                    own, x = at[words.first[i] : words.first[i + 1]], value[words.first[i] : words.first[i + 1]]
-                    x = x / max(np.linalg.norm(x), 1e-9)
-                    np.add.at(out, own, np.outer(x, x @ shared.value[own]))
+                    for begin, end in stretches(words.first[i + 1] - words.first[i]):
+                        span = slice(words.first[i] + begin, words.first[i] + end)
+                        own, x = at[span], value[span]
+                        x = x / max(np.linalg.norm(x), 1e-9)
+                        np.add.at(out, own, np.outer(x, x @ shared.value[own]))
             yield pa.record_batch([pa.array([out.tobytes()], pa.binary())], ["part"])
 
         parts = passages.select("text").mapInArrow(own, "part binary").toLocalIterator()
-        return sum((np.frombuffer(row.part).reshape(basis.shape) for row in parts), np.zeros_like(basis))
+        total = np.zeros_like(basis)
+        for row in parts:
+            total += np.frombuffer(row.part, dtype=basis.dtype).reshape(basis.shape)
+        shared.destroy()
+        return total
 
     width = min(rank + OVERSAMPLING, len(vocabulary))
-    basis, _ = np.linalg.qr(np.random.default_rng(3).normal(size=(len(vocabulary), width)))
+    basis, _ = np.linalg.qr(np.random.default_rng(3).normal(size=(len(vocabulary), width)).astype(np.float32))
     for _ in range(POWER_STEPS):
         basis, _ = np.linalg.qr(product(basis))
     strength, turn = np.linalg.eigh(basis.T @ product(basis))
-    return (basis @ turn[:, np.argsort(-strength)[:rank]]).astype(np.float32)
+    return (basis @ turn[:, np.argsort(-strength)[:rank]])
 
 
 def common_subsequence(passage: list[int], text: list[int]) -> int:
@@ -120,21 +135,29 @@ class _Passages:
 
     def place(self, latent: np.ndarray) -> None:
         self.latent = np.vstack([latent, np.zeros((1, latent.shape[1]), np.float32)])
-        vectors = []
+        vectors, self.first_vector = [], []
         for own in self.words:
-            keys = np.array(own, dtype=np.uint64)
-            x = _weights_of(keys, self.weights)
-            vector = x @ latent[np.searchsorted(self.vocabulary, keys)]
-            vectors.append(vector / max(np.linalg.norm(vector), 1e-9))
+            self.first_vector.append(len(vectors))
+            for begin, end in stretches(len(own)):
+                keys = np.array(own[begin:end], dtype=np.uint64)
+                vector = _weights_of(keys, self.weights) @ latent[np.searchsorted(self.vocabulary, keys)]
+                vectors.append(vector / max(np.linalg.norm(vector), 1e-9))
         self.vectors = np.array(vectors, dtype=np.float32)
 
     def windows(self, keys: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(row, window's first word, passage, cosine) of all candidates."""
         steps = -(-np.diff(first) // STEP_WORDS)
         starts = np.concatenate([first[i] + STEP_WORDS * np.arange(n) for i, n in enumerate(steps)]) if len(steps) else np.zeros(0, int)
-        if not len(starts):
-            return
         row = np.repeat(np.arange(len(steps)), steps)
+        bounds = np.append(starts, len(keys))
+        for at in range(0, len(starts), STEPS_AT_ONCE):
+            to = min(at + STEPS_AT_ONCE + STEPS_PER_WINDOW - 1, len(starts))
+            for i, item, cosine in self._near(keys[bounds[at] : bounds[to]], starts[at:to] - bounds[at], row[at:to]):
+                if i < STEPS_AT_ONCE:
+                    yield row[at + i], starts[at + i], item, cosine
+
+    def _near(self, keys: np.ndarray, starts: np.ndarray, row: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """(step, passage, cosine) of the candidates among the windows that begin at the steps."""
         value = _weights_of(keys, self.weights)
         squares = np.add.reduceat(value.astype(np.float64) ** 2, starts)
         at = np.searchsorted(self.vocabulary, keys)
@@ -151,13 +174,15 @@ class _Passages:
             norm[:-k] += squares[k:] * same
         norm = np.sqrt(np.maximum(norm, 1e-9))
         near = np.flatnonzero(np.linalg.norm(wide, axis=1) >= MIN_COSINE * norm)  # a cosine can't exceed this share
-        cosines = (wide[near] @ self.vectors.T) / norm[near, None]
+        cosines = np.maximum.reduceat((wide[near] @ self.vectors.T) / norm[near, None], self.first_vector, axis=1)
         for i, item in np.argwhere(cosines >= MIN_COSINE):
-            yield row[near[i]], starts[near[i]], item, float(cosines[i, item])
+            yield near[i], item, float(cosines[i, item])
 
     def leaked(self, item: int, text: list[int]) -> float:
         """Share of the passage found in order in the text, or 0 if it doesn't count as a leak."""
         passage, answer = self.words[item], self.answers[item]
+        if sum(map(set(text).__contains__, passage)) < MIN_COMMON_WITH_ANSWER * len(passage):
+            return 0.0  # no more words than these can be common in order
         share = common_subsequence(passage, text) / len(passage)
         if share >= MIN_COMMON or (share >= MIN_COMMON_WITH_ANSWER and common_subsequence(answer, text) == len(answer)):
             return share
@@ -202,7 +227,7 @@ def _search(docs: DataFrame, passages: _Passages) -> DataFrame:
             for row, start, item, cosine in own.windows(words.keys, words.first):
                 reach = len(own.words[item])
                 begin = max(words.first[row], start - reach)
-                end = min(words.first[row + 1], start + STEP_WORDS * STEPS_PER_WINDOW + reach)
+                end = min(words.first[row + 1], start + WINDOW_WORDS + reach)
                 common = own.leaked(item, words.keys[begin:end].tolist())
                 if common:
                     found[row, item] = max(found.get((row, item), (0.0, 0.0)), (common, cosine))

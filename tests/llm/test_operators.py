@@ -142,6 +142,18 @@ def test_licences_ignore_case_punctuation_spelling_and_copyright_lines(spark):
     assert sorted((r.doc_id, r.whole_text, r.lines) for r in licences.find_licences(docs, known).collect()) == [(1, True, 0), (2, False, 1)]
 
 
+def test_long_benchmark_passages_are_found(spark):
+    passages = {n: text(7000 + n, n, 40) for n in (50, 200, 1000, 2000)}
+    benchmark = spark.createDataFrame(list(passages.items()), "item_id long, text string")
+    rows = [(n, f"{text(7100 + n, 130, 40)} {passage} {text(7200 + n, 90, 40)}", "en", "web") for n, passage in passages.items()]
+    # A text beyond the bound of steps held at once, with a passage over that bound, and texts that hold a part only.
+    long = text(7300, decontamination.STEP_WORDS * decontamination.STEPS_AT_ONCE - 20, 40)
+    rows += [(1, f"{long} {passages[50]} {text(7301, 40, 40)}", "en", "web"), (2, text(7302, 900, 40), "en", "web")]
+    rows += [(3, " ".join(passages[2000].split()[:900]), "en", "web")]
+    found = {(r.doc_id, r.item_id): r.common for r in decontamination.find_leaks(frame(spark, rows), benchmark).collect()}
+    assert found == {**{(n, n): 1.0 for n in passages}, (1, 50): 1.0}
+
+
 def test_whole_licence_files_are_known_in_any_wrapping(spark):
     short = dict(reversed([known for known in licence_texts.known_licences() if known[0] in ("MIT", "BSD-2-Clause", "BSD-3-Clause") and len(known[1]) > 200]))
     full = {name: body for name, body in licence_texts.known_licences() if licence_texts.END_OF_TERMS in body or name == "MPL-2.0" and len(body) > 200}
