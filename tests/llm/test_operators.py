@@ -184,6 +184,33 @@ def test_shared_passages_are_found_and_others_are_not(spark):
     assert all(r.first_word == 80 and r.n_words == 60 and r.agreement == 1 for r in rows)
 
 
+def test_reworded_passages_are_found(spark):
+    rng, rows, sizes = random.Random(12), [], (60, 100, 200)
+    for i in range(120):
+        own = text(20_000 + i, sizes[i % 3], 50).split()
+        other = list(own)
+        for place in rng.sample(range(len(own)), len(own) // 10):
+            other[place] = f"new{place}"
+        rows += [(2 * i + k, f"{text(30_000 + 2 * i + k, 90, 50)} {' '.join(words)} {text(40_000 + 2 * i + k, 70, 50)}", "en", "web") for k, words in enumerate((own, other))]
+    found = {(r.doc_id, r.other_id) for r in passages.shared_passages(frame(spark, rows)).collect()}
+    assert all(a == b + 1 and b % 2 == 0 for a, b in found)
+    for k in range(3):
+        assert sum((2 * i + 1, 2 * i) in found for i in range(k, 120, 3)) >= 36
+
+
+def test_other_words_between_two_passages_part_them():
+    rng = np.random.default_rng(2)
+    one, other = rng.integers(0, 2**32, (2, 300), dtype=np.uint32)
+    other[50:110], other[150:230] = one[50:110], one[149:229]
+    assert passages.align(one, other, (60, 200), (60, 201)) == [(50, 110, 50, 110, 1.0), (149, 229, 150, 230, 1.0)]
+
+
+def test_growing_passes_single_changed_added_and_missing_words():
+    words = np.arange(60)
+    changed = np.concatenate([words[:10], [99], words[11:20], [98], words[20:30], words[31:40], 100 + words])
+    assert passages.grow(words, changed) == (40, 40)
+
+
 def test_fingerprint_likeness_follows_weighted_jaccard(spark):
     docs = frame(spark, [(i, text(900 + i // 2, 400), "en", "web") for i in range(8)])
     rows = {r.doc_id: r for r in fingerprints.fingerprint_with_edits(docs).collect()}
