@@ -102,6 +102,12 @@ def test_edited_copies_are_linked_through_their_original(spark):
     assert len(near) > 900 and {row.doc_id for row in got.collect() if row.class_id == 0} >= near
 
 
+def test_a_line_pasted_in_many_times_does_not_hide_a_copy(spark):
+    rows = [(2 * i + k, text(5000 + i, 300, 50) + f"\n{text(6000 + i, 12, 50)}" * (200 * k), "en", "web") for i in range(40) for k in range(2)]
+    classes = {row.doc_id: row.class_id for row in neardup.near_duplicates(frame(spark, rows)).collect()}
+    assert classes == {i: i - i % 2 for i in range(80)}
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = {1: 5.0, 2: 1.0, 3: 2.0}, {1: 1.0, 2: 1.0, 4: 3.0}
     wanted = sum(1 / sum(max(a.get(k, 0) / a[j], b.get(k, 0) / b[j]) for k in {*a, *b}) for j in {*a} & {*b})
