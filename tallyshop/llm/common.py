@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import gc
+from itertools import count
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyshop.session import fresh_dir, remove_dir
+
 
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or the like, such that no column of ``df`` has it."""
@@ -15,22 +20,43 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def components(links: DataFrame) -> DataFrame:
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read again, which cuts its lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_finished(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files, broadcasts and plans of DataFrames that are out of use.
+
+    It does so only after the driver has collected garbage, and a driver with
+    memory to spare may not do that for hours while the executors' disks fill up.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
+def components(links: DataFrame, folder: str | None = None) -> DataFrame:
     """(id, class_id) of every id in the links (a, b): the smallest id that it is connected to.
 
     Alternates two steps until nothing changes: every id passes its smallest
     neighbour on to its larger ones, then to its smaller ones. Paths halve in
-    each round. Each round is checkpointed, which bounds the lineage.
+    each round. Each round is stored below ``folder``, by default a new one in the
+    shared folder, and replaces the one before.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    spark = links.sparkSession
+    folder = folder or fresh_dir(spark, "components")
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    edges = stored(edges, f"{folder}/0")
     state = None
-    while True:
+    for number in count(1):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = smaller.union(least.select("a", F.col("low").alias("b"))).distinct().checkpoint()
+        edges = stored(smaller.union(least.select("a", F.col("low").alias("b"))).distinct(), f"{folder}/{number}")
+        remove_dir(spark, f"{folder}/{number - 1}")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
         if now == state:
             break
