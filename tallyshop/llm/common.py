@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tallyshop.session import fresh_dir, remove_dir
 
 
+BROADCAST_LINKS = 500_000
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or the like, such that no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
@@ -20,6 +23,12 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def set_aside(df: DataFrame, names: tuple[str, ...]) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with its columns of these names renamed, and the names to give back to them."""
+    moved = {c: free_name(df, f"own_{c}") for c in df.columns if c.lower() in names}
+    return df.withColumnsRenamed(moved), {new: old for old, new in moved.items()}
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """``df`` written to ``path`` and read again, which cuts its lineage."""
     df.write.parquet(path)
@@ -50,17 +59,19 @@ def components(links: DataFrame, folder: str | None = None) -> DataFrame:
     edges = stored(edges, f"{folder}/0")
     state = None
     for number in count(1):
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+        if now == state:
+            break
+        state = now
+        # At most two ids a link: few enough of them go to every task instead of through two shuffles.
+        side = F.broadcast if now[0] <= BROADCAST_LINKS else lambda df: df
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        larger = both.join(side(least), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         least = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        smaller = larger.join(side(least), "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = stored(smaller.union(least.select("a", F.col("low").alias("b"))).distinct(), f"{folder}/{number}")
         remove_dir(spark, f"{folder}/{number - 1}")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
-        if now == state:
-            break
-        state = now
     low = edges.select("b").distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("class_id")).union(low.select("b", "b"))
 
