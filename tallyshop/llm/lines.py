@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshop.llm.common import free_name
+from tallyshop.llm.common import free_name, set_aside
 from tallyshop.session import fresh_dir
 from tallyshop.sources.tables import read_table
 
@@ -154,6 +154,10 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_unrepeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pipeline stage: ``docs`` without repeated lines; ``n_chars`` follows the new texts."""
-    kept = drop_repeated_lines(docs)
+    """Pipeline stage: ``docs`` without repeated lines; ``n_chars`` follows the new texts, other columns stay as they are.
+
+    Every row stays. Null texts become empty; rows without an id keep all their lines.
+    """
+    own, names = set_aside(docs, ("n_lines", "n_dropped"))
+    kept = drop_repeated_lines(own).drop("n_lines", "n_dropped").withColumnsRenamed(names)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)

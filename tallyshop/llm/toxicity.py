@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshop.llm.common import free_name
+from tallyshop.llm.common import free_name, set_aside
 from tallyshop.llm.words import PUNCTUATION, Text, prefix_keys, slices, text_of, words_of
 from tallyshop.sources.tables import read_table
 
@@ -238,6 +238,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pipeline stage: ``docs`` without those over their language's threshold."""
+    """Pipeline stage: ``docs`` without those over their language's threshold; all columns stay as they are.
+
+    Texts without words stay, null ones too. Rows without an id are scored like others; repeated rows stay or go together.
+    """
+    own, names = set_aside(docs, ("toxic", "toxicity"))
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    return score_toxicity(docs, *train(docs, labels)).where("not toxic").select(*docs.columns)
+    has_words = F.coalesce("text", F.lit("")).rlike(r"\S")
+    kept = score_toxicity(own, *train(docs, labels)).where(~F.col("toxic") | ~has_words)
+    return kept.drop("toxic", "toxicity").withColumnsRenamed(names).select(*docs.columns)
