@@ -97,9 +97,9 @@ def ingest_raw(
             if path_exists(spark, rejects_path):
                 known = batch.sparkSession.read.schema(refused.schema).parquet(rejects_path).select(*RECORD_KEY)
                 refused = refused.join(known, RECORD_KEY, "left_anti")
-        # Most records of a micro-batch share the current hour. Rows are written
-        # by the tasks that hold them, so every task shares that hot hour; the small
-        # files this leaves per hour are merged later by archive compaction.
+        # Ranges of (hour, event_id) give each task whole hours, or a share of a busy one.
+        # So a batch adds about one file per hour and one per task, however many hours it spans.
+        accepted = accepted.repartitionByRange(*ARCHIVE_PARTITION, "event_id")
         accepted.write.mode("append").partitionBy(*ARCHIVE_PARTITION).parquet(archive_path)
         if after_archive is not None:
             after_archive(batch_id)
