@@ -16,7 +16,7 @@ from tallyshop.operators.topic import reject_reason
 from tallyshop.schema import ARCHIVE_PARTITION, MESSAGE_FIELDS, RAW_COLUMNS, RECORD_KEY, WIRE_TO_ARCHIVE
 from tallyshop.session import path_exists
 from tallyshop.sources.archive import hour_range, scan_raw_events
-from tallyshop.sources.topic import distinct_stream_records
+from tallyshop.sources.topic import distinct_stream_records, spread_records
 from tallyshop.streaming.common import run_to_end, with_trigger
 
 
@@ -107,7 +107,7 @@ def ingest_raw(
         checked.add(batch_id)
         held.unpersist()
 
-    distinct = distinct_stream_records(decoded_records(records), may_repeat)
+    distinct = distinct_stream_records(decoded_records(spread_records(records, may_repeat)), may_repeat)
     return with_trigger(distinct.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint), trigger).start()
 
 
