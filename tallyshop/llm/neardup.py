@@ -182,7 +182,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         leaders = parts.groupBy("group").agg(F.collect_list("leader").alias("leaders"), F.min("low").alias("low"), F.max("high").alias("high"))
         leaders = leaders.where("low <> high").select("group", "leaders")
         grouped = stored(grouped.join(leaders, "group"), f"{own}/groups")
-        pairs = grouped.select("id", "class", F.explode("leaders").alias("leader")).where("class <> leader.class")
+        others = F.filter("leaders", lambda leader: leader["class"] != F.col("class"))
+        pairs = grouped.select("id", F.explode(others).alias("leader"))
         pairs = pairs.select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b"))
         # Leaders have met all members of other classes, so the next round can do without them.
         groups = grouped.where(~F.array_contains("leaders.id", F.col("id"))).select("id", "central", "group")
