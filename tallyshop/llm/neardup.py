@@ -11,8 +11,10 @@ before it and with the first of the band. Copies edited in different places can
 like their original and yet unlike each other, so every group's members are then
 compared with a few of its most central texts, those that share their other bands with
 most texts. Groups that still hold several classes go on with their next central texts,
-until that adds no link. The pairs of a round grow with the texts and not with the
-square of a group.
+until that links few of them. The pairs of a round grow with the texts and not with the
+square of a group. The texts of groups that hold several classes even then go through an
+exact join: similar texts share one of their rarest shingles, so only those that do are
+compared.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ from tallyshop.sources.tables import read_table
 SIMILARITY = 0.8
 BROADCAST_PAIRS = 1_000_000
 LEADERS = 4
+COUNTED_TEXTS = 50_000  # so many texts tell which shingles are common; this affects speed only
+WORTHWHILE = 0.01  # share of linked pairs from which on central texts lead another round
+BLOCK_TEXTS = 1_000  # holders of one shingle that a task pairs with as many others
 BANDS = 16
 BAND_REGISTERS = 4
 REGISTERS = BANDS * BAND_REGISTERS
@@ -144,6 +149,63 @@ def _group_members(places: DataFrame) -> DataFrame:
     return texts.select("id", "central", F.explode("groups").alias("group"))
 
 
+def rare_shingles(keys: np.ndarray, rows: np.ndarray, common: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Entries of each row's rarest shingles, and whether each is among its row's very rarest.
+
+    Of two sets that are at least so similar, one of the very rarest shingles of the smaller
+    is among the rarest of the larger, whatever order ``common``, from rare to common, gives.
+    """
+    place = np.zeros(len(keys), dtype=np.int64)
+    if len(common):
+        by_key = np.argsort(common)
+        at = np.minimum(np.searchsorted(common[by_key], keys), len(common) - 1)
+        place = np.where(common[by_key[at]] == keys, by_key[at] + 1, 0)
+    order = np.lexsort((keys, place, rows))
+    sizes = np.bincount(rows) if len(rows) else np.zeros(0, np.int64)
+    nth = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
+    n = sizes[rows]
+    # A little less than the exact bounds, so that rounding loses no link.
+    rare = nth <= n - np.ceil(similarity * n - 1e-6)
+    rarest = nth <= n - np.ceil(2 * similarity / (1 + similarity) * n - 1e-6)
+    return order[rare], rarest[rare]
+
+
+def _sharing_rare_shingles(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of all ``texts`` (id, class) of different classes that can be so similar."""
+    own = docs.join(texts, docs["doc_id"] == texts["id"]).select("doc_id", "text", "class")
+
+    def all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            keys = distinct_in_rows(*shingles_of(words_of(text_of(part.column("text"))))[:2])[0]
+            yield pa.record_batch([pa.array(keys.view(np.int64))], ["shingle"])
+
+    share = min(1.0, COUNTED_TEXTS / max(texts.count(), 1))
+    counted = own.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).mapInArrow(all_shingles, "shingle long")
+    counted = counted.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 2").toPandas()
+    common = counted.sort_values(["n", "shingle"])["shingle"].to_numpy(np.uint64)
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            keys, rows, _ = distinct_in_rows(*shingles_of(words_of(text_of(part.column("text"))))[:2])
+            chosen, rarest = rare_shingles(keys, rows, common, similarity)
+            sizes = np.bincount(rows, minlength=part.num_rows)
+            of = pa.array(rows[chosen])
+            columns = [pa.array(keys[chosen].view(np.int64)), part.column("doc_id").take(of), part.column("class").take(of), pa.array(sizes[rows[chosen]]), pa.array(rarest)]
+            yield pa.record_batch(columns, ["shingle", "id", "class", "size", "rarest"])
+
+    holders = own.mapInArrow(rare, "shingle long, id long, class long, size long, rarest boolean")
+    lists = holders.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"), F.max("rarest").alias("any"))
+    lists = lists.where("low <> high and any").select("shingle", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    # The holders of a common shingle meet block by block, so that no task pairs them all.
+    held = holders.join(lists, "shingle").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    larger = held.select("shingle", F.col("block").alias("row"), every.alias("column"), F.struct("size", "id", "class").alias("x"))
+    smaller = held.where("rarest").select("shingle", every.alias("row"), F.col("block").alias("column"), F.struct("size", "id", "class").alias("y"))
+    met = larger.join(smaller, ["shingle", "row", "column"]).where("x.class <> y.class and x > y")
+    met = met.where(F.col("y.size") >= F.col("x.size") * similarity - 1e-6)
+    return met.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id): every document's class of near duplicates, named by its smallest id.
 
@@ -185,14 +247,22 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         others = F.filter("leaders", lambda leader: leader["class"] != F.col("class"))
         pairs = grouped.select("id", F.explode(others).alias("leader"))
         pairs = pairs.select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b"))
-        # Leaders have met all members of other classes, so the next round can do without them.
+        # Leaders have met all members of other classes, so what follows can do without them.
         groups = grouped.where(~F.array_contains("leaders.id", F.col("id"))).select("id", "central", "group")
         more = _linked_pairs(docs, pairs.distinct(), similarity, own)
-        if more.isEmpty():
-            remove_dir(spark, own)
+        compared, linked = spark.read.parquet(f"{own}/pairs").count(), more.count()
+        if linked:
+            classes = components(classes.select(F.col("id").alias("a"), F.col("class_id").alias("b")).union(more), f"{own}/classes")
+        if linked <= WORTHWHILE * compared:
             break
-        classes = components(classes.select(F.col("id").alias("a"), F.col("class_id").alias("b")).union(more), f"{own}/classes")
         remove_dir(spark, f"{folder}/{number - 1}")
+
+    rest = groups.join(classes, "id", "left").select("id", "group", F.coalesce("class_id", "id").alias("class"))
+    mixed_groups = rest.groupBy("group").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    texts = stored(rest.join(mixed_groups, "group", "left_semi").select("id", "class").distinct(), f"{folder}/rest/texts")
+    if not texts.isEmpty():
+        more = _linked_pairs(docs, _sharing_rare_shingles(docs, texts, similarity), similarity, f"{folder}/rest")
+        classes = components(classes.select(F.col("id").alias("a"), F.col("class_id").alias("b")).union(more), f"{folder}/rest/classes")
     return (
         members.join(copies.select("digest", "id"), "digest").join(classes, "id", "left")
         .select("doc_id", F.coalesce("class_id", "id").alias("class_id"))

@@ -102,6 +102,13 @@ def test_edited_copies_are_linked_through_their_original(spark):
     assert len(near) > 900 and {row.doc_id for row in got.collect() if row.class_id == 0} >= near
 
 
+def test_no_link_is_lost_in_large_groups_of_unlike_texts(spark):
+    shared = text(160, 157, 50)  # alone it makes any two texts 0.64 alike; those of a pair share more and are 0.74 alike
+    rows = [(i, f"{shared} {text(9000 + (i // 2 if i < 40 else i), 14, 50)} {text(10_000 + i, 29, 50)}", "en", "web") for i in range(400)]
+    classes = {row.doc_id: row.class_id for row in neardup.near_duplicates(frame(spark, rows), similarity=0.7).collect()}
+    assert classes == {i: i - i % 2 if i < 40 else i for i in range(400)}
+
+
 def test_a_line_pasted_in_many_times_does_not_hide_a_copy(spark):
     rows = [(2 * i + k, text(5000 + i, 300, 50) + f"\n{text(6000 + i, 12, 50)}" * (200 * k), "en", "web") for i in range(40) for k in range(2)]
     classes = {row.doc_id: row.class_id for row in neardup.near_duplicates(frame(spark, rows)).collect()}
