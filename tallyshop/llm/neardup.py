@@ -15,6 +15,10 @@ until that links few of them. The pairs of a round grow with the texts and not w
 square of a group. The texts of groups that hold several classes even then go through an
 exact join: similar texts share one of their rarest shingles, so only those that do are
 compared.
+
+Before two shingle sets are fetched and compared, short marks of both tell how many
+shingles they differ in at least. Most texts that are only just too different to be linked
+go no further than that, and no link is lost.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshop.llm.common import components, release_finished, stored
@@ -43,6 +47,8 @@ BLOCK_TEXTS = 1_000  # holders of one shingle that a task pairs with as many oth
 BANDS = 16
 BAND_REGISTERS = 4
 REGISTERS = BANDS * BAND_REGISTERS
+MARK_WORDS = 8  # 64-bit words of a set's marks
+OUTLINE = "struct<size: bigint, marks: array<bigint>>"
 
 
 def prob_min_hash(keys: np.ndarray, weights: np.ndarray, rows: np.ndarray, n_rows: int, registers: int = REGISTERS) -> np.ndarray:
@@ -70,8 +76,34 @@ def _band_keys(signatures: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def marks_of(keys: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """Marks of sets of 48-bit keys: a bit is set if an odd number of the row's keys fall on it.
+
+    A key that only one of two sets has flips one bit, so two marks never differ in more
+    bits than their sets do in keys.
+    """
+    marks = np.zeros(n_rows * MARK_WORDS, dtype=np.uint64)
+    bits = mixed(keys) % np.uint64(64 * MARK_WORDS)
+    np.bitwise_xor.at(marks, rows.astype(np.int64) * MARK_WORDS + (bits >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bits & np.uint64(63)))
+    return marks.reshape(n_rows, MARK_WORDS).view(np.int64)
+
+
+def _outlines(keys: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.StructArray:
+    """Size and marks of every row's set."""
+    marks = marks_of(keys, rows, n_rows)
+    lists = pa.ListArray.from_arrays(np.arange(0, marks.size + 1, MARK_WORDS, dtype=np.int32), marks.ravel())
+    return pa.StructArray.from_arrays([pa.array(np.bincount(rows, minlength=n_rows)), lists], ["size", "marks"])
+
+
+def _can_be_similar(one: Column, other: Column, similarity: float) -> Column:
+    """Whether the marks of two sets leave room for so much similarity."""
+    bits = [F.bit_count(one["marks"][i].bitwiseXOR(other["marks"][i])) for i in range(MARK_WORDS)]
+    # Sets with a Jaccard similarity s differ in (1 - s) / (1 + s) of the sum of their sizes.
+    return sum(bits[1:], bits[0]) <= (one["size"] + other["size"]) * ((1 - similarity) / (1 + similarity)) + 1e-6
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: its id, a digest of the text, and its band keys (null if it has no words)."""
+    """Per text: its id, a digest of the text, its band keys (null if it has no words) and the outline of its shingle set."""
     for part in slices(batches, size=1 << 20):
         text = text_of(part.column("text"))
         words = words_of(text)
@@ -80,7 +112,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests = [hashlib.blake2b((x.as_py() or "").encode(), digest_size=16).digest() for x in part.column("text")]
         empty = np.diff(words.first) == 0
         lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel(), mask=pa.array(empty))
-        yield pa.record_batch([part.column("doc_id"), pa.array(digests, pa.binary()), lists], ["doc_id", "digest", "bands"])
+        columns = [part.column("doc_id"), pa.array(digests, pa.binary()), lists, _outlines(keys, rows, part.num_rows)]
+        yield pa.record_batch(columns, ["doc_id", "digest", "bands", "outline"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,11 +175,12 @@ def _linked_pairs(docs: DataFrame, pairs: DataFrame, similarity: float, folder:
 
 
 def _group_members(places: DataFrame) -> DataFrame:
-    """(id, central, group) of all texts that share a band; ``central`` grows with the sizes of all groups of a text."""
-    grouped = places.select("id", F.xxhash64("band", "key").alias("group"))
+    """(id, central, outline, group) of all texts that share a band; ``central`` grows with the sizes of all groups of a text."""
+    grouped = places.select("id", "outline", F.xxhash64("band", "key").alias("group"))
     sizes = grouped.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
-    texts = grouped.join(sizes, "group").groupBy("id").agg(F.sum(F.log("n")).alias("central"), F.collect_list("group").alias("groups"))
-    return texts.select("id", "central", F.explode("groups").alias("group"))
+    texts = grouped.join(sizes, "group").groupBy("id")
+    texts = texts.agg(F.sum(F.log("n")).alias("central"), F.first("outline").alias("outline"), F.collect_list("group").alias("groups"))
+    return texts.select("id", "central", "outline", F.explode("groups").alias("group"))
 
 
 def rare_shingles(keys: np.ndarray, rows: np.ndarray, common: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -188,21 +222,22 @@ def _sharing_rare_shingles(docs: DataFrame, texts: DataFrame, similarity: float)
         for part in slices(batches):
             keys, rows, _ = distinct_in_rows(*shingles_of(words_of(text_of(part.column("text"))))[:2])
             chosen, rarest = rare_shingles(keys, rows, common, similarity)
-            sizes = np.bincount(rows, minlength=part.num_rows)
             of = pa.array(rows[chosen])
-            columns = [pa.array(keys[chosen].view(np.int64)), part.column("doc_id").take(of), part.column("class").take(of), pa.array(sizes[rows[chosen]]), pa.array(rarest)]
-            yield pa.record_batch(columns, ["shingle", "id", "class", "size", "rarest"])
+            outlines = _outlines(keys, rows, part.num_rows).take(of)
+            columns = [pa.array(keys[chosen].view(np.int64)), part.column("doc_id").take(of), part.column("class").take(of), outlines, pa.array(rarest)]
+            yield pa.record_batch(columns, ["shingle", "id", "class", "outline", "rarest"])
 
-    holders = own.mapInArrow(rare, "shingle long, id long, class long, size long, rarest boolean")
+    holders = own.mapInArrow(rare, f"shingle long, id long, class long, outline {OUTLINE}, rarest boolean")
     lists = holders.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"), F.max("rarest").alias("any"))
     lists = lists.where("low <> high and any").select("shingle", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
     # The holders of a common shingle meet block by block, so that no task pairs them all.
     held = holders.join(lists, "shingle").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    larger = held.select("shingle", F.col("block").alias("row"), every.alias("column"), F.struct("size", "id", "class").alias("x"))
-    smaller = held.where("rarest").select("shingle", every.alias("row"), F.col("block").alias("column"), F.struct("size", "id", "class").alias("y"))
+    larger = held.select("shingle", F.col("block").alias("row"), every.alias("column"), F.struct("outline.size", "id", "class", "outline").alias("x"))
+    smaller = held.where("rarest").select("shingle", every.alias("row"), F.col("block").alias("column"), F.struct("outline.size", "id", "class", "outline").alias("y"))
     met = larger.join(smaller, ["shingle", "row", "column"]).where("x.class <> y.class and x > y")
     met = met.where(F.col("y.size") >= F.col("x.size") * similarity - 1e-6)
+    met = met.where(_can_be_similar(F.col("x.outline"), F.col("y.outline"), similarity))
     return met.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
 
 
@@ -218,13 +253,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "near-duplicates")
-    sketches = docs.mapInArrow(_sketches, "doc_id long, digest binary, bands array<long>")
-    sketches = sketches.groupBy("doc_id").agg(F.min_by("bands", "digest").alias("bands"), F.min("digest").alias("digest"))
+    sketches = docs.mapInArrow(_sketches, f"doc_id long, digest binary, bands array<long>, outline {OUTLINE}")
+    least = [F.min_by(c, "digest").alias(c) for c in ("bands", "outline")]
+    sketches = sketches.groupBy("doc_id").agg(*least, F.min("digest").alias("digest"))
     sketches = stored(sketches, f"{folder}/sketches")
-    copies = stored(sketches.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), f"{folder}/copies")
+    copies = sketches.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("outline").alias("outline"))
+    copies = stored(copies, f"{folder}/copies")
     members = sketches.select("doc_id", "digest")
 
-    places = copies.where("bands is not null").select("id", "bands", F.posexplode("bands").alias("band", "key"))
+    places = copies.where("bands is not null").select("id", "bands", "outline", F.posexplode("bands").alias("band", "key"))
     nth = lambda step: F.col("bands")[(F.col("band") + step) % BANDS]
     keyed = places.select("band", "key", nth(1).alias("second"), nth(2).alias("third"), "id")
     order = ["band", "key", "second", "third", "id"]
@@ -237,23 +274,24 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     for number in count(1):
         release_finished(spark)
         own = f"{folder}/{number}"
-        grouped = groups.join(classes, "id", "left").select("id", "central", "group", F.coalesce("class_id", "id").alias("class"))
+        grouped = groups.join(classes, "id", "left").select("id", "central", "outline", "group", F.coalesce("class_id", "id").alias("class"))
         # The most central text of each of a few random parts of a group leads it in this round.
         parts = grouped.groupBy("group", F.pmod(F.xxhash64("id"), F.lit(LEADERS)).alias("part"))
-        parts = parts.agg(F.max(F.struct("central", "id", "class")).alias("leader"), F.min("class").alias("low"), F.max("class").alias("high"))
+        parts = parts.agg(F.max(F.struct("central", "id", "class", "outline")).alias("leader"), F.min("class").alias("low"), F.max("class").alias("high"))
         leaders = parts.groupBy("group").agg(F.collect_list("leader").alias("leaders"), F.min("low").alias("low"), F.max("high").alias("high"))
         leaders = leaders.where("low <> high").select("group", "leaders")
         grouped = stored(grouped.join(leaders, "group"), f"{own}/groups")
         others = F.filter("leaders", lambda leader: leader["class"] != F.col("class"))
-        pairs = grouped.select("id", F.explode(others).alias("leader"))
+        pairs = grouped.select("id", "outline", F.explode(others).alias("leader"))
+        pairs = pairs.where(_can_be_similar(F.col("outline"), F.col("leader.outline"), similarity))
         pairs = pairs.select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b"))
         # Leaders have met all members of other classes, so what follows can do without them.
-        groups = grouped.where(~F.array_contains("leaders.id", F.col("id"))).select("id", "central", "group")
+        groups = grouped.where(~F.array_contains("leaders.id", F.col("id"))).select("id", "central", "outline", "group")
         more = _linked_pairs(docs, pairs.distinct(), similarity, own)
-        compared, linked = spark.read.parquet(f"{own}/pairs").count(), more.count()
+        met, linked = grouped.agg(F.coalesce(F.sum(F.size(others)), F.lit(0))).first()[0], more.count()
         if linked:
             classes = components(classes.select(F.col("id").alias("a"), F.col("class_id").alias("b")).union(more), f"{own}/classes")
-        if linked <= WORTHWHILE * compared:
+        if linked <= WORTHWHILE * met:
             break
         remove_dir(spark, f"{folder}/{number - 1}")
 

@@ -109,6 +109,28 @@ def test_no_link_is_lost_in_large_groups_of_unlike_texts(spark):
     assert classes == {i: i - i % 2 if i < 40 else i for i in range(400)}
 
 
+def test_large_groups_of_unlike_texts_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, linked_pairs = [], neardup._linked_pairs
+
+    def counting(docs, pairs, *others):
+        compared.append(pairs.count())
+        return linked_pairs(docs, pairs, *others)
+
+    monkeypatch.setattr(neardup, "_linked_pairs", counting)
+    shared = text(160, 157, 50)  # any two texts are 0.64 alike
+    rows = [(i, f"{shared} {text(10_000 + i, 43, 50)}", "en", "web") for i in range(400)]
+    assert neardup.near_duplicates(frame(spark, rows)).where("doc_id <> class_id").count() == 0
+    assert compared[0] > 400 and sum(compared[1:]) < 40
+
+
+def test_marks_differ_in_no_more_bits_than_sets_in_keys():
+    rng = np.random.default_rng(3)
+    for n, changed in ((1, 0), (5, 5), (300, 40), (3000, 900)):
+        keys = np.unique(rng.integers(0, 2**48, n + changed, dtype=np.uint64))
+        one, other = neardup.marks_of(np.concatenate([keys[:n], keys[changed:]]), np.repeat([0, 1], n), 2)
+        assert np.bitwise_count((one ^ other).view(np.uint64)).sum() <= 2 * min(changed, n)
+
+
 def test_a_line_pasted_in_many_times_does_not_hide_a_copy(spark):
     rows = [(2 * i + k, text(5000 + i, 300, 50) + f"\n{text(6000 + i, 12, 50)}" * (200 * k), "en", "web") for i in range(40) for k in range(2)]
     classes = {row.doc_id: row.class_id for row in neardup.near_duplicates(frame(spark, rows)).collect()}
