@@ -219,6 +219,15 @@ def test_shared_passages_are_found_and_others_are_not(spark):
     assert all(r.first_word == 80 and r.n_words == 60 and r.agreement == 1 for r in rows)
 
 
+@pytest.mark.parametrize("copies", [1, 20])
+def test_documents_with_parts_of_a_passage_do_not_hide_who_holds_it_whole(spark, copies):
+    passage = text(850, 60, 50).split()
+    held = [passage[:24], passage[18:44], passage[38:]] * copies + [passage]
+    docs = frame(spark, [(i, f"{text(50_000 + i, 40, 50)} {' '.join(words)} {text(60_000 + i, 40, 50)}", "en", "web") for i, words in enumerate(held * 2)])
+    rows = passages.shared_passages(docs).collect()
+    assert {(r.doc_id, r.other_id, r.first_word, r.n_words) for r in rows} == {(2 * len(held) - 1, len(held) - 1, 40, 60)}
+
+
 def test_reworded_passages_are_found(spark):
     rng, rows, sizes = random.Random(12), [], (60, 100, 200)
     for i in range(120):
